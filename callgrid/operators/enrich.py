@@ -99,6 +99,23 @@ def call_details(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataF
     )
 
 
+def details_with_caller_id(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
+    """Joined call rows with the caller's user id kept beside the names, plus duration."""
+    j = _joined_names(calls, users, towers)
+    return j.select(
+        F.col("id").alias("call_id"),
+        "caller_user_id",
+        "caller_user_name",
+        "callee_user_name",
+        "caller_tower_name",
+        "callee_tower_name",
+        "call_start_date_time",
+        "call_end_date_time",
+        "call_type",
+        T.duration_seconds("call_start_date_time", "call_end_date_time").alias("call_duration"),
+    )
+
+
 def with_duration(details: DataFrame) -> DataFrame:
     """Add ``call_duration``: whole seconds from start to end, truncated."""
     return details.withColumn("call_duration", T.duration_seconds("call_start_date_time", "call_end_date_time"))
