@@ -11,7 +11,12 @@ task.  For inputs larger than ``rows_per_bucket`` the helpers here instead:
 4. add the total weight of all earlier buckets, collected as one number per
    bucket (at most ``MAX_BUCKETS`` numbers).
 
-Sort keys must be non-null.  Small inputs take a single window directly.
+Sort keys must be non-null.  The input is first checkpointed to the shared
+checkpoint folder, so the upstream plan (often a de-duplication of a whole
+feed) runs once however many passes follow, and executor loss cannot change
+the rows between passes.  Small inputs then take a single window directly.
+Callers whose input is small by construction (24 hours of a day, one row per
+date) pass ``bounded=True`` to skip the checkpoint and the count.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callgrid.session import work_root
+
 Order = Sequence[tuple[str, bool]]  # (column name, ascending)
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -79,18 +86,25 @@ def ordered_prefix_sum(
     weight: str | None = None,
     inclusive: bool = True,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 per row by default) over all rows
     up to this one (``inclusive``) or strictly before it, in the global ``order``.
 
     With unit weights and ``inclusive=True`` this is a 1-based row number.
     Rows with equal keys are ordered arbitrarily among themselves.
+    ``bounded=True`` promises the input has at most a few thousand rows.
     """
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     frame_end = Window.currentRow if inclusive else -1
     zero = F.lit(0).cast("bigint")
-    rows = df.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
+    if bounded:
+        rows, buckets = 0, 1
+    else:
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        rows = df.count()
+        buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
     if buckets == 1:
         win = Window.orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumn(out, F.coalesce(F.sum(w).over(win), zero))
@@ -108,17 +122,25 @@ def ordered_prefix_sum(
 
 
 def row_positions(
-    df: DataFrame, order: Order, out: str = "position", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    df: DataFrame,
+    order: Order,
+    out: str = "position",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounded: bool = False,
 ) -> DataFrame:
     """Number rows 1..n in the global ``order`` (ties in arbitrary order)."""
-    return ordered_prefix_sum(df, order, out, rows_per_bucket=rows_per_bucket)
+    return ordered_prefix_sum(df, order, out, rows_per_bucket=rows_per_bucket, bounded=bounded)
 
 
 def dense_ids(
-    df: DataFrame, keys: Sequence[str], out: str = "id", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    df: DataFrame,
+    keys: Sequence[str],
+    out: str = "id",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounded: bool = False,
 ) -> DataFrame:
     """Give each row of ``df`` (distinct on ``keys``) an id 1, 2, ... in ascending key order."""
-    return ordered_prefix_sum(df, [(k, True) for k in keys], out, rows_per_bucket=rows_per_bucket)
+    return ordered_prefix_sum(df, [(k, True) for k in keys], out, rows_per_bucket=rows_per_bucket, bounded=bounded)
 
 
 def rank_descending(
@@ -130,6 +152,8 @@ def rank_descending(
     distinct values with their row counts, so a value shared by many rows is a
     single row there; the counts are joined back on the value.
     """
+    work_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     greater = ordered_prefix_sum(
         counts, [(value, False)], "__greater", weight="__n", inclusive=False, rows_per_bucket=rows_per_bucket

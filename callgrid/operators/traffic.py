@@ -35,7 +35,8 @@ def hourly_load(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_call_count"),
         F.sum("call_duration").alias("total_call_duration"),
     )
-    with_ids = dense_ids(per_hour, ["call_start_hour"], out="call_hour_id")
+    # At most 24 hours: the ids come from one small window.
+    with_ids = dense_ids(per_hour, ["call_start_hour"], out="call_hour_id", bounded=True)
     return with_ids.select(
         F.col("call_hour_id").cast("bigint"),
         F.col("call_start_hour").cast("int"),
@@ -48,7 +49,8 @@ def hour_span_counts(clean_details: DataFrame) -> DataFrame:
     """Calls per ``start hour-end hour`` label, positioned in text order of the label."""
     label = T.hour_span_label("call_start_date_time", "call_end_date_time")
     counts = clean_details.groupBy(label.alias("call_hour")).agg(F.count(F.lit(1)).alias("count"))
-    positioned = row_positions(counts, [("call_hour", True)])
+    # At most 24 x 24 labels.
+    positioned = row_positions(counts, [("call_hour", True)], bounded=True)
     return positioned.select(F.col("position").cast("int"), "call_hour", F.col("count").cast("bigint"))
 
 
@@ -85,8 +87,12 @@ def monthly_trend(clean: DataFrame) -> DataFrame:
 
 
 def ordered_series(series: DataFrame, key: str) -> DataFrame:
-    """A trend in ascending ``key`` order with a 1-based ``position`` column first."""
-    positioned = row_positions(series, [(key, True)])
+    """A trend in ascending ``key`` order with a 1-based ``position`` column first.
+
+    A trend has one row per day or month of the covered period, a count set
+    by the calendar rather than by the data volume, so one window numbers it.
+    """
+    positioned = row_positions(series, [(key, True)], bounded=True)
     return positioned.select(F.col("position").cast("int"), *series.columns)
 
 

@@ -11,7 +11,13 @@ import pytest
 
 from tests.compare import check_against_sql
 
-MODULES = ["callgrid.plans.record_reports", "callgrid.plans.star_reports", "callgrid.plans.feed_text"]
+MODULES = [
+    "callgrid.plans.record_reports",
+    "callgrid.plans.star_reports",
+    "callgrid.plans.feed_text",
+    "callgrid.plans.marts",
+    "callgrid.plans.star_tables",
+]
 
 
 def _pairs():
