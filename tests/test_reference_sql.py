@@ -17,6 +17,7 @@ MODULES = [
     "callgrid.plans.feed_text",
     "callgrid.plans.marts",
     "callgrid.plans.star_tables",
+    "callgrid.plans.models",
 ]
 
 
