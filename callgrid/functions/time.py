@@ -81,3 +81,23 @@ def split_at_first_space(text: Column | str) -> tuple[Column, Column]:
     before = F.when(pos > 0, F.substring_index(t, " ", 1)).otherwise(t)
     after = F.when(pos > 0, t.substr(pos + 1, F.length(t)))
     return before, after
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """The ``timestamp`` instant whose UTC reading equals a wall-clock ``timestamp_ntz``.
+
+    Streaming watermarks need a ``timestamp`` column; reading the wall clock as
+    UTC makes the conversion independent of the session time zone, and event
+    windows computed on it align to wall-clock hours and quarter hours.
+    """
+    seconds = (_col(ts) - F.expr(_EPOCH_NTZ)).cast("interval second").cast("decimal(38,6)")
+    return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
+
+
+def instant_wall_clock(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC reading of an instant as ``timestamp_ntz``."""
+    micros = F.unix_micros(_col(ts))
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))

@@ -18,6 +18,9 @@ MODULES = [
     "callgrid.plans.marts",
     "callgrid.plans.star_tables",
     "callgrid.plans.models",
+    "callgrid.streaming.calls",
+    "callgrid.plans.incremental",
+    "callgrid.plans.graph_jobs",
 ]
 
 
