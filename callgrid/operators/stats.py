@@ -100,11 +100,11 @@ def duration_histogram(
         F.count(F.lit(1)).alias("users")
     )
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    step = width / bins
+    span = F.lit(float(width))
     return grid.join(counts, "bin", "left").select(
         "bin",
-        (F.lit(float(lo)) + F.col("bin") * F.lit(float(step))).alias("lower_edge"),
-        (F.lit(float(lo)) + (F.col("bin") + 1) * F.lit(float(step))).alias("upper_edge"),
+        (F.lit(float(lo)) + F.col("bin") * span / F.lit(float(bins))).alias("lower_edge"),
+        (F.lit(float(lo)) + (F.col("bin") + 1) * span / F.lit(float(bins))).alias("upper_edge"),
         F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users"),
     )
 
@@ -124,17 +124,16 @@ def duration_kde(
         return spark.createDataFrame([], "point int, x double, density double")
     n, lo, hi, s = stats["n"], float(stats["lo"]), float(stats["hi"]), float(stats["s"])
     h = s * n ** (-0.2)
-    step = (hi - lo) / (points - 1)
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
     distinct = totals.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("m")
     )
     grid = distinct.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    x = F.lit(lo) + F.col("point") * F.lit(step)
+    x = F.lit(lo) + F.col("point") * F.lit(hi - lo) / F.lit(float(points - 1))
     z = (x - F.col("v")) / F.lit(h)
     contrib = F.col("m") * F.exp(-(z * z) / 2)
     return grid.groupBy("point").agg(F.sum(contrib).alias("__k")).select(
         F.col("point").cast("int"),
-        (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
+        (F.lit(lo) + F.col("point") * F.lit(hi - lo) / F.lit(float(points - 1))).alias("x"),
         (F.col("__k") * F.lit(norm)).alias("density"),
     )

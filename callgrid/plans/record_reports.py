@@ -278,6 +278,31 @@ SELECT CAST(count(total_call_duration) AS BIGINT) AS users, avg(total_call_durat
        stddev_samp(total_call_duration) AS stddev, var_samp(total_call_duration) AS variance
 FROM ({USER_TOTALS_SQL}) t
 """
+DURATION_HISTOGRAM_SQL = f"""
+WITH t AS ({USER_TOTALS_SQL}),
+s AS (SELECT min(total_call_duration) AS lo, max(total_call_duration) AS hi, count(*) AS n FROM t),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 0
+                  ELSE least(29, ((t.total_call_duration - s.lo) * 30) // (s.hi - s.lo)) END AS bin
+      FROM t, s),
+c AS (SELECT bin, count(*) AS users FROM b GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin,
+       s.lo + g.bin * (s.hi - s.lo) / 30.0 AS lower_edge,
+       s.lo + (g.bin + 1) * (s.hi - s.lo) / 30.0 AS upper_edge,
+       CAST(coalesce(c.users, 0) AS BIGINT) AS users
+FROM range(30) g(bin) CROSS JOIN s LEFT JOIN c ON c.bin = g.bin
+WHERE s.n > 0
+"""
+DURATION_KDE_SQL = f"""
+WITH t AS ({USER_TOTALS_SQL}),
+s AS (SELECT count(*) AS n, stddev_samp(total_call_duration) AS sd, min(total_call_duration) AS lo,
+             max(total_call_duration) AS hi, count(DISTINCT total_call_duration) AS d FROM t),
+g AS (SELECT i AS point, s.lo + i * (s.hi - s.lo) / 199.0 AS x, s.sd * pow(s.n, -0.2) AS h, s.n AS n
+      FROM range(200) r(i), s WHERE s.d >= 2)
+SELECT CAST(g.point AS INTEGER) AS point, g.x,
+       sum(exp(-0.5 * ((g.x - t.total_call_duration) / g.h) * ((g.x - t.total_call_duration) / g.h)))
+         / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g, t GROUP BY g.point, g.x, g.h, g.n
+"""
 
 
 def duration_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -364,6 +364,9 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls dataset read back in full."""
     return files.parquet_scan(spark, tables.table_path(data_dir, "calls"))
 
+# The calls table of a data folder is stored as the single file calls.parquet.
+PARTITION_ROW_COUNTS_SQL = "SELECT 'calls.parquet' AS file_name, CAST(count(*) AS BIGINT) AS rows FROM calls"
+
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in each stored data file of calls, empty files reported as zero."""
