@@ -43,40 +43,60 @@ CALL_COLUMNS = [
 ]
 
 
-def _names(dim: DataFrame, name_col: str, key_alias: str, name_alias: str) -> DataFrame:
-    return dim.select(F.col("id").alias(key_alias), F.col(name_col).alias(name_alias))
-
-
 def join_users(calls: DataFrame, users: DataFrame) -> DataFrame:
     """Calls with caller and callee user names; calls with an unknown user drop out."""
-    caller = _names(users, "user_name", "caller_user_id", "caller_user_name")
-    callee = _names(users, "user_name", "callee_user_id", "callee_user_name")
-    return (
-        calls.select("id", "caller_user_id", "callee_user_id")
-        .join(caller, "caller_user_id")
-        .join(callee, "callee_user_id")
-        .select("id", "caller_user_id", "callee_user_id", "caller_user_name", "callee_user_name")
+    u = users.select("id", "user_name")
+    c = calls.select("id", "caller_user_id", "callee_user_id").alias("c")
+    j = c.join(u.alias("cu"), F.col("c.caller_user_id") == F.col("cu.id")).join(
+        u.alias("eu"), F.col("c.callee_user_id") == F.col("eu.id")
+    )
+    return j.select(
+        "c.id",
+        "c.caller_user_id",
+        "c.callee_user_id",
+        F.col("cu.user_name").alias("caller_user_name"),
+        F.col("eu.user_name").alias("callee_user_name"),
     )
 
 
 def join_towers(calls: DataFrame, towers: DataFrame) -> DataFrame:
     """Calls with caller and callee tower names; unknown or null tower ids drop out."""
-    caller = _names(towers, "tower_name", "caller_tower_id", "caller_tower_name")
-    callee = _names(towers, "tower_name", "callee_tower_id", "callee_tower_name")
-    return (
-        calls.select("id", "caller_tower_id", "callee_tower_id")
-        .join(caller, "caller_tower_id")
-        .join(callee, "callee_tower_id")
-        .select("id", "caller_tower_id", "callee_tower_id", "caller_tower_name", "callee_tower_name")
+    t = towers.select("id", "tower_name")
+    c = calls.select("id", "caller_tower_id", "callee_tower_id").alias("c")
+    j = c.join(t.alias("ct"), F.col("c.caller_tower_id") == F.col("ct.id")).join(
+        t.alias("et"), F.col("c.callee_tower_id") == F.col("et.id")
+    )
+    return j.select(
+        "c.id",
+        "c.caller_tower_id",
+        "c.callee_tower_id",
+        F.col("ct.tower_name").alias("caller_tower_name"),
+        F.col("et.tower_name").alias("callee_tower_name"),
     )
 
 
 def _joined_names(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
-    return (
-        calls.join(_names(users, "user_name", "caller_user_id", "caller_user_name"), "caller_user_id")
-        .join(_names(users, "user_name", "callee_user_id", "callee_user_name"), "callee_user_id")
-        .join(_names(towers, "tower_name", "caller_tower_id", "caller_tower_name"), "caller_tower_id")
-        .join(_names(towers, "tower_name", "callee_tower_id", "callee_tower_name"), "callee_tower_id")
+    """Calls joined to users and towers in both roles.
+
+    Each dimension is joined twice through aliases of the same projection, so
+    the planner builds its exchange (broadcast or shuffle) once and reuses it
+    for the second role.
+    """
+    u = users.select("id", "user_name")
+    t = towers.select("id", "tower_name")
+    c = calls.alias("c")
+    j = (
+        c.join(u.alias("cu"), F.col("c.caller_user_id") == F.col("cu.id"))
+        .join(u.alias("eu"), F.col("c.callee_user_id") == F.col("eu.id"))
+        .join(t.alias("ct"), F.col("c.caller_tower_id") == F.col("ct.id"))
+        .join(t.alias("et"), F.col("c.callee_tower_id") == F.col("et.id"))
+    )
+    return j.select(
+        "c.*",
+        F.col("cu.user_name").alias("caller_user_name"),
+        F.col("eu.user_name").alias("callee_user_name"),
+        F.col("ct.tower_name").alias("caller_tower_name"),
+        F.col("et.tower_name").alias("callee_tower_name"),
     )
 
 
