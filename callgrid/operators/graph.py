@@ -5,7 +5,8 @@ Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond" (SoCC 2014), expressed as DataFrame aggregations and joins.  Each
 round links every node toward the smallest id in its neighbourhood; the
 graph converges to one star per component centred on its smallest id, in a
-logarithmic number of rounds.  Neighbourhood minima are partial aggregates,
+logarithmic number of rounds; it stops as soon as the edges form such a
+forest of stars.  Neighbourhood minima are partial aggregates,
 so a hub node with millions of neighbours is reduced per task before the
 shuffle, and each round is checkpointed to cut the lineage.
 """
@@ -45,22 +46,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked, "v", "m")
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is one star around its smallest node.
+
+    With edges stored as (a, b), a < b: no node is both a centre (a) and a
+    leaf (b), and no leaf has two centres.  Each component is then a centre a
+    with its leaves, all larger than a.
+    """
+    centres = edges.select(F.col("a").alias("n"))
+    leaves = edges.select(F.col("b").alias("n"))
+    if not centres.join(leaves, "n", "left_semi").isEmpty():
+        return False
+    return edges.groupBy("b").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label each node id with the smallest id reachable from it (itself when isolated).
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst``, read as
-    undirected.  Raises if the rounds do not converge within ``max_rounds``.
+    undirected.  Rounds stop once the graph is a forest of stars, each centred
+    on its component's smallest id.  Raises if that takes more than
+    ``max_rounds`` rounds.
     """
     work_root(nodes.sparkSession)
     current = _canonical(edges, "src", "dst").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        rounds += 1
     labels = current.select(F.col("b").alias("id"), F.col("a").alias("component"))
     return nodes.select("id").distinct().join(labels, "id", "left").select(
         F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component")

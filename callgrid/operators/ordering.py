@@ -87,13 +87,16 @@ def ordered_prefix_sum(
     inclusive: bool = True,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bounded: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 per row by default) over all rows
     up to this one (``inclusive``) or strictly before it, in the global ``order``.
 
     With unit weights and ``inclusive=True`` this is a 1-based row number.
     Rows with equal keys are ordered arbitrarily among themselves.
-    ``bounded=True`` promises the input has at most a few thousand rows.
+    ``bounded=True`` promises the input has at most a few thousand rows;
+    ``stored=True`` says it is a plain read of stored files, so it is not
+    checkpointed again.
     """
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     frame_end = Window.currentRow if inclusive else -1
@@ -101,8 +104,9 @@ def ordered_prefix_sum(
     if bounded:
         rows, buckets = 0, 1
     else:
-        work_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        if not stored:
+            work_root(df.sparkSession)
+            df = df.checkpoint(eager=True)
         rows = df.count()
         buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
     if buckets == 1:
@@ -144,16 +148,22 @@ def dense_ids(
 
 
 def rank_descending(
-    df: DataFrame, value: str, out: str = "rank", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    df: DataFrame,
+    value: str,
+    out: str = "rank",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``out`` = 1 + the number of rows with a strictly greater ``value``.
 
     Ties share a rank and the next rank skips.  The ordering runs over the
     distinct values with their row counts, so a value shared by many rows is a
-    single row there; the counts are joined back on the value.
+    single row there; the counts are joined back on the value.  The input is
+    checkpointed first unless ``stored`` says it is a plain read of stored files.
     """
-    work_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    if not stored:
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     greater = ordered_prefix_sum(
         counts, [(value, False)], "__greater", weight="__n", inclusive=False, rows_per_bucket=rows_per_bucket

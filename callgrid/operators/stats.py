@@ -72,7 +72,6 @@ def _summary(totals: DataFrame, column: str) -> dict:
         F.min(column).alias("lo"),
         F.max(column).alias("hi"),
         F.stddev_samp(F.col(column).cast("double")).alias("s"),
-        F.count_distinct(F.col(column)).alias("distinct"),
     ).first()
     return row.asDict()
 
@@ -120,7 +119,8 @@ def duration_kde(
     """
     spark = totals.sparkSession
     stats = _summary(totals, column)
-    if not stats["n"] or stats["distinct"] < 2:
+    # Two or more distinct values exactly when the minimum is below the maximum.
+    if not stats["n"] or not stats["lo"] < stats["hi"]:
         return spark.createDataFrame([], "point int, x double, density double")
     n, lo, hi, s = stats["n"], float(stats["lo"]), float(stats["hi"]), float(stats["s"])
     h = s * n ** (-0.2)

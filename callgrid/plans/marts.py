@@ -11,6 +11,8 @@ the run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +37,32 @@ MARTS = (
 )
 
 
+def _write_all(builders: dict[str, Callable[[], DataFrame]], root: str) -> None:
+    """Build and write independent marts as concurrent Spark jobs; any failure fails the run.
+
+    Small marts then share the executors instead of leaving them idle one
+    write at a time.
+    """
+
+    def build_and_write(name: str) -> None:
+        files.parquet_sink(builders[name](), f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        for future in [pool.submit(build_and_write, name) for name in builders]:
+            future.result()
+
+
 def _segments(per_user_path: str, spark: SparkSession, root: str, cutoff: int) -> None:
-    ranked = rank_descending(spark.read.parquet(per_user_path), "total_call_duration")
+    stored = spark.read.parquet(per_user_path)
+    ranked = rank_descending(stored, "total_call_duration", stored=True)
     ranked = ranked.select("id", "caller_user_name", "total_call_duration", F.col("rank").cast("bigint"))
-    files.parquet_sink(users.high_value_users(ranked, cutoff), f"{root}/high_value_users")
-    files.parquet_sink(users.low_usage_users(ranked, cutoff), f"{root}/low_usage_users")
+    _write_all(
+        {
+            "high_value_users": lambda: users.high_value_users(ranked, cutoff),
+            "low_usage_users": lambda: users.low_usage_users(ranked, cutoff),
+        },
+        root,
+    )
 
 
 def publish_record_marts(records: DataFrame, root: str, cutoff: int = users.HIGH_VALUE_CUTOFF) -> None:
@@ -48,11 +71,16 @@ def publish_record_marts(records: DataFrame, root: str, cutoff: int = users.HIGH
     processed = traffic.with_call_hours(cleaning.clean_records(records))
     files.parquet_sink(processed, f"{root}/processed_data")
     stored = spark.read.parquet(f"{root}/processed_data")
-    files.parquet_sink(traffic.hourly_load(stored), f"{root}/busiest_hour")
     usable = cleaning.nonnegative_duration(stored)
-    files.parquet_sink(users.duration_per_user(usable), f"{root}/call_duration_per_user")
+    _write_all(
+        {
+            "busiest_hour": lambda: traffic.hourly_load(stored),
+            "call_duration_per_user": lambda: users.duration_per_user(usable),
+            "call_data_by_tower": lambda: towers.tower_usage_geo(usable),
+        },
+        root,
+    )
     _segments(f"{root}/call_duration_per_user", spark, root, cutoff)
-    files.parquet_sink(towers.tower_usage_geo(usable), f"{root}/call_data_by_tower")
 
 
 def publish_star_marts(
@@ -66,12 +94,16 @@ def publish_star_marts(
     details = enrich.clean_details(enrich.call_details_with_duration(calls, users_df, towers_df))
     files.parquet_sink(details, f"{root}/processed_data")
     stored = spark.read.parquet(f"{root}/processed_data")
-    spans = traffic.hour_span_counts(stored).select("call_hour", "count")
-    files.parquet_sink(spans, f"{root}/busiest_hour")
     usable = cleaning.nonnegative_duration(stored)
-    files.parquet_sink(users.duration_per_user(usable), f"{root}/call_duration_per_user")
+    _write_all(
+        {
+            "busiest_hour": lambda: traffic.hour_span_counts(stored).select("call_hour", "count"),
+            "call_duration_per_user": lambda: users.duration_per_user(usable),
+            "call_data_by_tower": lambda: towers.tower_usage(usable),
+        },
+        root,
+    )
     _segments(f"{root}/call_duration_per_user", spark, root, cutoff)
-    files.parquet_sink(towers.tower_usage(usable), f"{root}/call_data_by_tower")
 
 
 def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
