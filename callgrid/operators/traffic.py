@@ -102,11 +102,15 @@ def peak_threshold(mart: DataFrame, percentile: float = 0.9) -> DataFrame:
     return mart.agg(expr.cast("bigint").alias("threshold"))
 
 
-def peak_hour_label(mart: DataFrame, threshold: DataFrame) -> DataFrame:
-    """Add ``peak_hour``: 1 when the hour's count is strictly above the threshold."""
-    t = threshold.first()
-    cut = None if t is None else t["threshold"]
-    flag = F.lit(0) if cut is None else F.when(F.col("total_call_count") > F.lit(cut), 1).otherwise(0)
+def peak_hour_label(mart: DataFrame, percentile: float = 0.9) -> DataFrame:
+    """Add ``peak_hour``: 1 when the hour's count is strictly above the threshold of
+    :func:`peak_threshold`, else 0.
+
+    The threshold is a window aggregate over the whole mart (at most 24 rows),
+    so the mart is computed once, in the same plan.
+    """
+    threshold = F.expr(f"percentile_disc({percentile}) WITHIN GROUP (ORDER BY total_call_count) OVER ()")
+    flag = F.when(F.col("total_call_count") > threshold, 1).otherwise(0)
     return mart.withColumn("peak_hour", flag.cast("int"))
 
 

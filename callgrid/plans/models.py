@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.hashing import unit_hash
 from callgrid.operators import traffic
 from callgrid.plans import record_reports as rr
-from callgrid.session import job_folder
+from callgrid.session import job_folder, work_root
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -112,8 +112,15 @@ def linear_coefficients(model: PipelineModel) -> tuple[float, list[float]]:
 # ---------------------------------------------------------------- jobs
 
 
+def stored_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mart checkpointed once: model steps run several actions over it,
+    and each would otherwise re-run the cleaning of the whole feed."""
+    work_root(spark)
+    return rr.hourly_mart(spark, data_dir).checkpoint(eager=True)
+
+
 def hourly_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hash_split(rr.hourly_mart(spark, data_dir), "call_start_hour")
+    return hash_split(stored_hourly_mart(spark, data_dir), "call_start_hour")
 
 
 HOUR_FEATURES_SQL = f"""
@@ -211,8 +218,7 @@ def peak_usage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The peak label is derived from the features themselves, so the fit
     describes the training hours rather than predicting new ones.
     """
-    mart = rr.hourly_mart(spark, data_dir)
-    labelled = traffic.peak_hour_label(mart, traffic.peak_threshold(mart))
+    labelled = traffic.peak_hour_label(stored_hourly_mart(spark, data_dir))
     train = hash_split(labelled, "call_start_hour").where(F.col("split") == "train")
     if not require_unique_fit(train, PEAK_FEATURES, PEAK_LABEL):
         constant = train.agg(F.first(PEAK_LABEL).cast("double").alias("intercept"))

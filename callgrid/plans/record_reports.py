@@ -222,8 +222,7 @@ def peak_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart with ``peak_hour`` set for hours strictly above the threshold."""
-    mart = hourly_mart(spark, data_dir)
-    return traffic.peak_hour_label(mart, traffic.peak_threshold(mart))
+    return traffic.peak_hour_label(hourly_mart(spark, data_dir))
 
 
 def busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:

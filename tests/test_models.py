@@ -32,7 +32,7 @@ def test_saved_models_score_the_test_hours(spark, sf001):
 
 def test_peak_model_matches_least_squares(spark, sf001):
     mart = rr.hourly_mart(spark, sf001)
-    labelled = traffic.peak_hour_label(mart, traffic.peak_threshold(mart))
+    labelled = traffic.peak_hour_label(mart)
     train = models.hash_split(labelled, "call_start_hour").where(F.col("split") == "train").collect()
     x = np.array([[1.0, r["call_start_hour"], r["total_call_count"], r["total_call_duration"]] for r in train])
     y = np.array([float(r["peak_hour"]) for r in train])
