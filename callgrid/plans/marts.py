@@ -127,6 +127,32 @@ def load_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}")
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def mart_file_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored in each data file of each mart (empty files report 0)."""
+    return _union(
+        [files.rows_per_file(spark, f"{root}/{name}").select(F.lit(name).alias("mart"), "file_name", "rows") for name in MARTS]
+    )
+
+
+def mart_partition_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each partition of each mart as Spark reads it (empty partitions report 0)."""
+    return _union(
+        [
+            files.rows_per_partition(spark.read.parquet(f"{root}/{name}")).select(
+                F.lit(name).alias("mart"), "partition", "rows"
+            )
+            for name in MARTS
+        ]
+    )
+
+
 def inspect_marts(spark: SparkSession, root: str, preview: int = 10) -> DataFrame:
     """Rows and data files per mart; logs each mart's first rows and per-file and per-partition counts."""
     summaries = []

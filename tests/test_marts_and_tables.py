@@ -13,6 +13,10 @@ def test_publish_twice_replaces_and_inspection_agrees(spark, sf0001):
     inspected = {r["mart"]: (r["row_count"], r["file_count"]) for r in marts.inspect_record_marts(spark, sf0001).collect()}
     assert {k: v[0] for k, v in inspected.items()} == first
     assert all(files >= 1 for rows, files in inspected.values() if rows)
+    root = marts.record_marts_root(spark, sf0001)
+    for per_unit in (marts.mart_file_rows(spark, root), marts.mart_partition_rows(spark, root)):
+        sums = {r["mart"]: r["total"] for r in per_unit.groupBy("mart").agg({"rows": "sum"}).withColumnRenamed("sum(rows)", "total").collect()}
+        assert sums == first
 
 
 def test_unknown_mart_is_an_error(spark, sf0001):
