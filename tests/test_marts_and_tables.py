@@ -36,3 +36,22 @@ def test_create_never_replaces(spark, sf0001):
     before = spark.table(f"{database}.calls").count()
     star_tables.create_star_tables(spark, sf0001)
     assert spark.table(f"{database}.calls").count() == before
+
+
+def test_table_size_is_the_data_file_bytes(spark, sf001):
+    import os
+
+    from callgrid.plans import star_reports
+
+    size = os.path.getsize(os.path.join(sf001, "calls.parquet"))
+    expected = (size * 100 + 524288) // 1048576 / 100
+    row = star_reports.table_size_mb(spark, sf001).first()
+    assert (row["table_name"], row["size_mb"]) == ("calls", expected)
+
+
+def test_rows_per_file_add_up(spark, odd):
+    from callgrid.plans import star_reports
+    from callgrid.sources import tables
+
+    rows = star_reports.partition_row_counts(spark, odd).collect()
+    assert sum(r["rows"] for r in rows) == tables.calls(spark, odd).count()
