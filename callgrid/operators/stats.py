@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callgrid.operators.ordering import ordered_prefix_sum
+
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
 # Relative rank error of the approximate median and quantiles.
@@ -46,10 +48,17 @@ def median_total(
 
 
 def exact_median_total(totals: DataFrame, column: str = "total_call_duration") -> DataFrame:
-    """Exact median as the total at rank ceil(n/2) (a discrete percentile)."""
-    return totals.agg(
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").cast("bigint").alias("median_total")
-    )
+    """Exact median as the total at rank ceil(n/2), found with a distributed ordering.
+
+    The values are numbered in ascending order by range buckets (see
+    :mod:`callgrid.operators.ordering`) rather than gathered into one buffer.
+    """
+    values = totals.where(F.col(column).isNotNull()).select(F.col(column).alias("__v"))
+    numbered = ordered_prefix_sum(values, [("__v", True)], "__position")
+    n = numbered.count()
+    target = (n + 1) // 2
+    picked = numbered.where(F.col("__position") == F.lit(target)).select(F.col("__v").cast("bigint").alias("median_total"))
+    return picked if n else totals.sparkSession.createDataFrame([(None,)], "median_total bigint")
 
 
 def approx_quantiles(

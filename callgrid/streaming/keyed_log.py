@@ -25,9 +25,11 @@ class KeyedVersionLog:
         self.schema = schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` sink: store this batch's changed keys under its own folder."""
-        if batch.isEmpty():
-            return
+        """``foreachBatch`` sink: store this batch's changed keys under its own folder.
+
+        One action per batch: a second action on the batch would run the
+        stateful part of the micro-batch again.
+        """
         batch.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/batch_id={batch_id}"
         )

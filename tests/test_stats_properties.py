@@ -85,3 +85,9 @@ def test_tower_distinct_users_counts_ids_not_names(spark):
     )
     got = towers.tower_distinct_users(rows).first()
     assert (got["total_call_duration"], got["total_users"]) == (16, 2)
+
+
+def test_exact_median_is_the_middle_rank(spark, sf001):
+    values = sorted(r[0] for r in _totals(spark, sf001).select("total_call_duration").collect())
+    got = stats.exact_median_total(_totals(spark, sf001)).first()["median_total"]
+    assert got == values[math.ceil(0.5 * len(values)) - 1]
