@@ -11,8 +11,9 @@ shuffled for the de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -24,12 +25,27 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def complete_rows(df: DataFrame) -> Column:
+    """True where no column is null and no floating column is NaN.
+
+    Written as plain ``IS NOT NULL`` conjuncts (rather than ``na.drop``) so the
+    null checks are pushed into the Parquet scan.
+    """
+    cond = F.lit(True)
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        cond = cond & c.isNotNull()
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            cond = cond & ~F.isnan(c)
+    return cond
+
+
 def drop_null_rows(df: DataFrame) -> DataFrame:
     """Drop rows with a null in any column or a NaN in any floating column.
 
     Empty strings and (0, 0) coordinates are values and stay.
     """
-    return df.na.drop(how="any")
+    return df.where(complete_rows(df))
 
 
 def nonnegative_duration(df: DataFrame, column: str = "call_duration") -> DataFrame:
@@ -50,12 +66,7 @@ def cleaning_summary(df: DataFrame) -> DataFrame:
     All four counts come from one aggregation over the de-duplicated rows,
     each carrying its number of copies, so the input is scanned once.
     """
-    float_cols = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
-    complete = F.lit(True)
-    for name in df.columns:
-        complete = complete & F.col(name).isNotNull()
-    for name in float_cols:
-        complete = complete & ~F.isnan(F.col(name))
+    complete = complete_rows(df)
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     flagged = copies.select(
         F.col("__copies"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgrid.functions import time as T
+from callgrid.operators.cleaning import drop_null_rows
 
 # Call-details view columns, in order.
 DETAIL_COLUMNS = [
@@ -148,7 +149,7 @@ def call_details_with_duration(calls: DataFrame, users: DataFrame, towers: DataF
 
 def clean_details(details: DataFrame) -> DataFrame:
     """Details with any null dropped, then exact repeats kept once."""
-    return details.na.drop(how="any").dropDuplicates()
+    return drop_null_rows(details).dropDuplicates()
 
 
 # How the operational database spells the calls columns.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrid.functions import time as T
-from callgrid.operators import enrich, integrity, towers, traffic
+from callgrid.operators import cleaning, enrich, integrity, towers, traffic
 from callgrid.operators.ordering import top_n
 from callgrid.session import job_folder
 from callgrid.sources import files, tables
@@ -327,7 +327,7 @@ def tower_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     with_ids = enrich.details_with_caller_id(
         _calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
     )
-    usable = with_ids.na.drop(how="any").dropDuplicates().where(F.col("call_duration") >= 0)
+    usable = cleaning.drop_null_rows(with_ids).dropDuplicates().where(F.col("call_duration") >= 0)
     return towers.tower_distinct_users(usable)
 
 
