@@ -101,11 +101,28 @@ def _joined_names(calls: DataFrame, users: DataFrame, towers: DataFrame) -> Data
     )
 
 
-def call_details(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
-    """The twelve-column denormalised call view (no duration); repeats kept."""
-    j = _joined_names(calls, users, towers)
-    return j.select(
-        F.col("id").alias("call_id"),
+# Joined call columns from which every other view column is derived.
+BASE_COLUMNS = [
+    "call_id",
+    "caller_user_name",
+    "callee_user_name",
+    "caller_tower_name",
+    "callee_tower_name",
+    "call_start_date_time",
+    "call_end_date_time",
+    "call_type",
+]
+
+
+def joined_calls(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
+    """Calls with the four names attached: the columns the view derives from."""
+    return _joined_names(calls, users, towers).select(F.col("id").alias("call_id"), *BASE_COLUMNS[1:])
+
+
+def view_columns(base: DataFrame) -> DataFrame:
+    """The twelve view columns from the joined base columns (date and time texts added)."""
+    return base.select(
+        "call_id",
         "caller_user_name",
         "callee_user_name",
         "caller_tower_name",
@@ -120,21 +137,30 @@ def call_details(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataF
     )
 
 
+def call_details(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
+    """The twelve-column denormalised call view (no duration); repeats kept."""
+    return view_columns(joined_calls(calls, users, towers))
+
+
+def clean_call_details(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
+    """The call view with duration, rows holding a null dropped, exact repeats kept once.
+
+    The date and time texts and the duration are functions of the start and
+    end in the same row, so a row is null-free and distinct over all view
+    columns exactly when it is so over the eight joined base columns.  Nulls
+    are dropped and repeats removed on those, and the derived columns are
+    added afterwards: the de-duplication shuffles fewer bytes and no text is
+    formatted for rows that are then discarded.
+    """
+    base = joined_calls(calls, users, towers)
+    kept = drop_null_rows(base).dropDuplicates()
+    return with_duration(view_columns(kept))
+
+
 def details_with_caller_id(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
-    """Joined call rows with the caller's user id kept beside the names, plus duration."""
+    """Joined base columns with the caller's user id kept beside the names."""
     j = _joined_names(calls, users, towers)
-    return j.select(
-        F.col("id").alias("call_id"),
-        "caller_user_id",
-        "caller_user_name",
-        "callee_user_name",
-        "caller_tower_name",
-        "callee_tower_name",
-        "call_start_date_time",
-        "call_end_date_time",
-        "call_type",
-        T.duration_seconds("call_start_date_time", "call_end_date_time").alias("call_duration"),
-    )
+    return j.select(F.col("id").alias("call_id"), "caller_user_id", *BASE_COLUMNS[1:])
 
 
 def with_duration(details: DataFrame) -> DataFrame:

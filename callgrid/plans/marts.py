@@ -91,7 +91,7 @@ def publish_star_marts(
     ``busiest_hour`` here counts calls per ``start hour-end hour`` label.
     """
     spark = calls.sparkSession
-    details = enrich.clean_details(enrich.call_details_with_duration(calls, users_df, towers_df))
+    details = enrich.clean_call_details(calls, users_df, towers_df)
     files.parquet_sink(details, f"{root}/processed_data")
     stored = spark.read.parquet(f"{root}/processed_data")
     usable = cleaning.nonnegative_duration(stored)

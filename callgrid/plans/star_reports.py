@@ -63,7 +63,9 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call details with duration, rows with a null dropped, exact repeats once."""
-    return enrich.clean_details(enrich.with_duration(_details(spark, data_dir)))
+    return enrich.clean_call_details(
+        _calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
+    )
 
 
 # ---------------------------------------------------------------- joins
@@ -327,7 +329,9 @@ def tower_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     with_ids = enrich.details_with_caller_id(
         _calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
     )
-    usable = cleaning.drop_null_rows(with_ids).dropDuplicates().where(F.col("call_duration") >= 0)
+    # Duration derives from start and end, so it is added after the de-duplication.
+    kept = enrich.with_duration(cleaning.drop_null_rows(with_ids).dropDuplicates())
+    usable = kept.where(F.col("call_duration") >= 0)
     return towers.tower_distinct_users(usable)
 
 

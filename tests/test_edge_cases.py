@@ -37,7 +37,13 @@ def star(spark):
 
 def _details(star):
     u, t, c = star
-    return enrich.clean_details(enrich.call_details_with_duration(c, u, t))
+    return enrich.clean_call_details(c, u, t)
+
+
+def test_clean_view_equals_cleaning_every_view_column(star):
+    u, t, c = star
+    slow = enrich.clean_details(enrich.call_details_with_duration(c, u, t))
+    assert sorted(map(tuple, enrich.clean_call_details(c, u, t).collect())) == sorted(map(tuple, slow.collect()))
 
 
 def test_view_drops_the_orphan(star):
