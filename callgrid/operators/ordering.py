@@ -156,7 +156,8 @@ def rank_descending(
 ) -> DataFrame:
     """Add ``out`` = 1 + the number of rows with a strictly greater ``value``.
 
-    Ties share a rank and the next rank skips.  The ordering runs over the
+    Ties share a rank and the next rank skips; a null value gets a null rank
+    and counts toward no other row's rank.  The ordering runs over the
     distinct values with their row counts, so a value shared by many rows is a
     single row there; the counts are joined back on the value.  The input is
     checkpointed first unless ``stored`` says it is a plain read of stored files.
@@ -164,12 +165,13 @@ def rank_descending(
     if not stored:
         work_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     greater = ordered_prefix_sum(
         counts, [(value, False)], "__greater", weight="__n", inclusive=False, rows_per_bucket=rows_per_bucket
     )
     ranks = greater.select(value, (F.col("__greater") + 1).alias(out))
-    return df.join(ranks, on=value, how="inner")
+    # Left join: a row whose value is null keeps its place with a null rank.
+    return df.join(ranks, on=value, how="left")
 
 
 def top_n(df: DataFrame, order: Order, n: int, position: str = "position") -> DataFrame:

@@ -50,3 +50,9 @@ def test_top_n_positions(spark):
     out = [(r["position"], r["name"]) for r in top_n(df, [("total", False), ("name", True)], 5).collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))[:5]
     assert sorted(out) == [(i + 1, name) for i, (name, _) in enumerate(expected)]
+
+
+def test_rank_keeps_null_values(spark):
+    df = spark.createDataFrame([("a", 5), ("b", None), ("c", 7), ("d", 5)], "name string, total bigint")
+    got = {r["name"]: r["rank"] for r in rank_descending(df, "total").collect()}
+    assert got == {"a": 2, "b": None, "c": 1, "d": 2}
