@@ -11,7 +11,7 @@ shuffled for the de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,14 +89,8 @@ def cleaning_summary(df: DataFrame) -> DataFrame:
             )
         )
     )
-    previous = F.lag("row_count").over(_steps_window())
+    # Four rows from a single-row aggregate: an unpartitioned window is bounded here.
+    previous = F.lag("row_count").over(Window.orderBy("position"))
     return steps.select(
         "step", "position", "row_count", F.coalesce(previous - F.col("row_count"), F.lit(0)).cast("bigint").alias("removed")
     )
-
-
-def _steps_window():
-    from pyspark.sql import Window
-
-    # Four rows from a single-row aggregate: an unpartitioned window is bounded here.
-    return Window.orderBy("position")
