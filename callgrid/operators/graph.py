@@ -69,13 +69,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``max_rounds`` rounds.
     """
     work_root(nodes.sparkSession)
-    current = _canonical(edges, "src", "dst").checkpoint(eager=True)
-    rounds = 0
-    while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    current = _canonical(edges, "src", "dst")
+    # A round maps a star forest to itself, so the first check comes after one round.
+    for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        rounds += 1
+        if _is_star_forest(current):
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("b").alias("id"), F.col("a").alias("component"))
     return nodes.select("id").distinct().join(labels, "id", "left").select(
         F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component")
