@@ -91,3 +91,21 @@ def test_exact_median_is_the_middle_rank(spark, sf001):
     values = sorted(r[0] for r in _totals(spark, sf001).select("total_call_duration").collect())
     got = stats.exact_median_total(_totals(spark, sf001)).first()["median_total"]
     assert got == values[math.ceil(0.5 * len(values)) - 1]
+
+
+def test_empty_feed_gives_empty_or_null_reports(spark):
+    from callgrid import schemas
+    from callgrid.operators import cleaning, traffic, users
+
+    feed = spark.createDataFrame([], schemas.CALL_RECORDS)
+    usable = cleaning.nonnegative_duration(cleaning.clean_records(feed))
+    totals = users.per_user_totals(usable)
+    mart = traffic.hourly_load(cleaning.clean_records(feed))
+    assert stats.approx_quantiles(usable).count() == 0
+    assert [tuple(r) for r in stats.median_total(totals).collect()] == [(None,)]
+    assert [tuple(r) for r in traffic.peak_threshold(mart).collect()] == [(None,)]
+    assert traffic.busiest_hours(mart).count() == 0
+    assert stats.duration_histogram(totals).count() == 0
+    assert stats.duration_kde(totals).count() == 0
+    row = stats.duration_stats(totals).first()
+    assert (row["users"], row["mean"], row["stddev"]) == (0, None, None)
