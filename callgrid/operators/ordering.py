@@ -21,6 +21,7 @@ date) pass ``bounded=True`` to skip the checkpoint and the count.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 
@@ -42,11 +43,18 @@ def sort_columns(order: Order) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
+def _literal(value) -> Column:
+    """A literal for a sampled key; date-times go through text so no time zone shifts them."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz" if value.tzinfo is None else "timestamp")
+    return F.lit(value)
+
+
 def _strictly_before(order: Order, bound: tuple) -> Column:
     """True where ``bound`` comes strictly before the row's key in ``order``."""
     cond: Column | None = None
     for (name, asc), value in reversed(list(zip(order, bound))):
-        c, v = F.col(name), F.lit(value)
+        c, v = F.col(name), _literal(value)
         after = (c > v) if asc else (c < v)
         cond = after if cond is None else (after | ((c == v) & cond))
     assert cond is not None

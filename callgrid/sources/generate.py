@@ -39,7 +39,7 @@ def _between(lo: int, hi: int, seed: int, column: str) -> Column:
 
 def _start_time(seed: int, start: dt.date, end: dt.date) -> Column:
     seconds = int((dt.datetime.combine(end, dt.time()) - dt.datetime.combine(start, dt.time())).total_seconds())
-    base = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    base = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
     return base + F.make_dt_interval(secs=_between(0, seconds - 1, seed, "start").cast("decimal(18,6)"))
 
 

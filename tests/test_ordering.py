@@ -56,3 +56,16 @@ def test_rank_keeps_null_values(spark):
     df = spark.createDataFrame([("a", 5), ("b", None), ("c", 7), ("d", 5)], "name string, total bigint")
     got = {r["name"]: r["rank"] for r in rank_descending(df, "total").collect()}
     assert got == {"a": 2, "b": None, "c": 1, "d": 2}
+
+
+def test_positions_over_wall_clock_times_in_any_zone(spark):
+    import datetime as dt
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = [dt.datetime(2024, 3, 10, 2, m) for m in range(0, 60, 3)] + [dt.datetime(2024, 3, 10, 1, 59)]
+        df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+        got = {r["t"]: r["position"] for r in row_positions(df, [("t", True)], rows_per_bucket=4).collect()}
+        assert got == {t: i + 1 for i, t in enumerate(sorted(times))}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
