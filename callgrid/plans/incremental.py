@@ -74,7 +74,8 @@ def load_new_calls(
     while low <= last and (max_batches is None or done < max_batches):
         high = min(last, low + span - 1)
         batch = fresh.where(F.col("id").between(low, high)).select(*_CALL_COLUMNS).dropDuplicates()
-        batch.write.mode("overwrite").parquet(f"{target}/data/seq={next_seq}")
+        # Sorted by id inside its files, so id-range reads of the table skip row groups.
+        batch.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{target}/data/seq={next_seq}")
         commit = spark.createDataFrame([(next_seq, low, high)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("overwrite").json(f"{target}/commits/seq={next_seq}")
         next_seq, done, low = next_seq + 1, done + 1, high + 1
@@ -135,7 +136,8 @@ def upsert_calls(incoming: DataFrame, target: str, id_block: int = DEFAULT_ID_BL
     # The merge reads the partitions it replaces: materialise it first.
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.sortWithinPartitions("id_block", "id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("id_block")
         .parquet(target)
