@@ -1,4 +1,6 @@
-"""Incremental loads survive stops; upserts are order-independent and idempotent."""
+"""Incremental loads survive stops; upserts are order-independent and idempotent.
+
+The calls are made up for the test."""
 
 import datetime as dt
 import tempfile

@@ -1,4 +1,6 @@
-"""Global positions and ranks match a brute-force ordering, whatever the bucketing."""
+"""Global positions and ranks match a brute-force ordering, whatever the bucketing.
+
+Names and totals are made up for the test."""
 
 import random
 
