@@ -24,20 +24,23 @@ FOREIGN_KEYS = (
 def fk_orphans(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:
     """One row per distinct (call_id, constraint_name, missing_id) of a broken foreign key.
 
-    The four references are unpivoted into one long table and checked with a
-    single anti-join against the union of parent keys, tagged by table, so the
-    calls are shuffled once rather than once per key.  Null references are not
-    reported.
+    Per parent table, the two references into it are unpivoted into one
+    column and checked with a single anti-join, so the planner can broadcast a
+    small parent (towers) while a large one (users) is shuffled once, not
+    once per role.  Null references are not reported.
     """
-    stack_args = ", ".join(f"'{name}', '{parent}', {column}" for name, column, parent in FOREIGN_KEYS)
-    refs = calls.select(
-        F.col("id").alias("call_id"),
-        F.expr(f"stack({len(FOREIGN_KEYS)}, {stack_args}) AS (constraint_name, parent, missing_id)"),
-    ).where(F.col("missing_id").isNotNull())
-    parents = users.select(F.lit("users").alias("parent"), F.col("id").alias("missing_id")).unionByName(
-        towers.select(F.lit("cell_towers").alias("parent"), F.col("id").alias("missing_id"))
-    )
-    orphans = refs.join(parents, ["parent", "missing_id"], "left_anti")
+    parents = {"users": users, "cell_towers": towers}
+    parts = []
+    for parent in ("users", "cell_towers"):
+        keys = [(name, column) for name, column, table in FOREIGN_KEYS if table == parent]
+        stack_args = ", ".join(f"'{name}', {column}" for name, column in keys)
+        refs = calls.select(
+            F.col("id").alias("call_id"),
+            F.expr(f"stack({len(keys)}, {stack_args}) AS (constraint_name, missing_id)"),
+        ).where(F.col("missing_id").isNotNull())
+        known = parents[parent].select(F.col("id").alias("missing_id"))
+        parts.append(refs.join(known, "missing_id", "left_anti"))
+    orphans = parts[0].unionByName(parts[1])
     return orphans.select("call_id", "constraint_name", F.col("missing_id").cast("bigint")).distinct()
 
 
