@@ -22,7 +22,7 @@ from callgrid.operators import cleaning, enrich, towers, traffic, users
 from callgrid.operators.ordering import rank_descending
 from callgrid.plans import record_reports as rr
 from callgrid.plans import star_reports as sr
-from callgrid.session import job_folder
+from callgrid.session import job_folder, work_root
 from callgrid.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,16 @@ MARTS = (
 )
 
 
-def _write_all(builders: dict[str, Callable[[], DataFrame]], root: str) -> None:
+def _write_all(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], root: str) -> None:
     """Build and write independent marts as concurrent Spark jobs; any failure fails the run.
 
     Small marts then share the executors instead of leaving them idle one
     write at a time.
     """
 
+    # Resolve the checkpoint folder once, before builders checkpoint from several threads.
+    work_root(spark)
+
     def build_and_write(name: str) -> None:
         files.parquet_sink(builders[name](), f"{root}/{name}")
 
@@ -57,6 +60,7 @@ def _segments(per_user_path: str, spark: SparkSession, root: str, cutoff: int) -
     ranked = rank_descending(stored, "total_call_duration", stored=True)
     ranked = ranked.select("id", "caller_user_name", "total_call_duration", F.col("rank").cast("bigint"))
     _write_all(
+        spark,
         {
             "high_value_users": lambda: users.high_value_users(ranked, cutoff),
             "low_usage_users": lambda: users.low_usage_users(ranked, cutoff),
@@ -73,6 +77,7 @@ def publish_record_marts(records: DataFrame, root: str, cutoff: int = users.HIGH
     stored = spark.read.parquet(f"{root}/processed_data")
     usable = cleaning.nonnegative_duration(stored)
     _write_all(
+        spark,
         {
             "busiest_hour": lambda: traffic.hourly_load(stored),
             "call_duration_per_user": lambda: users.duration_per_user(usable),
@@ -96,6 +101,7 @@ def publish_star_marts(
     stored = spark.read.parquet(f"{root}/processed_data")
     usable = cleaning.nonnegative_duration(stored)
     _write_all(
+        spark,
         {
             "busiest_hour": lambda: traffic.hour_span_counts(stored).select("call_hour", "count"),
             "call_duration_per_user": lambda: users.duration_per_user(usable),
