@@ -313,6 +313,26 @@ ORDER BY position LIMIT 10
 PARQUET_SCAN_SQL = "SELECT * FROM calls"
 
 
+STAR_HOURLY_LOAD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY call_start_hour) AS BIGINT) AS call_hour_id,
+       call_start_hour, total_call_count, total_call_duration
+FROM (SELECT CAST(hour(call_start_date_time) AS INTEGER) AS call_start_hour,
+             CAST(count(*) AS BIGINT) AS total_call_count,
+             CAST(sum(call_duration) AS BIGINT) AS total_call_duration
+      FROM ({CLEAN_DETAILS_SQL}) d GROUP BY 1) h
+"""
+
+
+def star_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and talk time per start hour over the cleaned star details, with a dense hour id.
+
+    The hourly mart built from the operational tables rather than the flat
+    feed: calls joined to users and towers, durations derived, nulls dropped
+    and exact repeats kept once; negative durations stay.
+    """
+    return traffic.hourly_load(clean_details(spark, data_dir))
+
+
 def hour_span_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per start-hour to end-hour label over clean details, in text order of the label."""
     return traffic.hour_span_counts(clean_details(spark, data_dir))
