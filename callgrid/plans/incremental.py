@@ -95,6 +95,13 @@ def incremental_call_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed upsert
 
 DEFAULT_ID_BLOCK = 1_000_000
+# Schema of the id-keyed table as stored: the calls columns and the id block.
+KEYED_TABLE = T.StructType(list(schemas.CALLS.fields) + [T.StructField("id_block", T.LongType(), True)])
+
+
+def read_keyed_calls(spark: SparkSession, target: str) -> DataFrame:
+    """The id-keyed calls table as stored (empty when nothing was merged yet)."""
+    return spark.read.schema(KEYED_TABLE).parquet(target).select(*_CALL_COLUMNS)
 
 
 def pick_latest_versions(calls: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ def upsert_calls(incoming: DataFrame, target: str, id_block: int = DEFAULT_ID_BL
     block = F.floor(F.col("id") / F.lit(id_block)).cast("bigint").alias("id_block")
     fresh = pick_latest_versions(incoming.where(F.col("id").isNotNull())).select("*", block)
     try:
-        existing = spark.read.parquet(target)
+        existing = spark.read.schema(KEYED_TABLE).parquet(target)
     except AnalysisException:
         existing = None
     if existing is None:
@@ -158,4 +165,4 @@ def upsert_call_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the calls into the id-keyed curated table; corrected versions replace earlier ones."""
     target = f"{job_folder(spark, 'upsert_call_corrections', data_dir)}/calls_by_id"
     upsert_calls(tables.calls(spark, data_dir), target)
-    return spark.read.parquet(target).select(*_CALL_COLUMNS)
+    return read_keyed_calls(spark, target)

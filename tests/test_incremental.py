@@ -62,3 +62,11 @@ def test_upsert_is_order_independent_and_idempotent(spark):
     assert winners[2][1] == 7
     assert winners[3][6] is not None
     assert set(winners) == {1, 2, 3, 4, 1_000_001}
+
+
+def test_upsert_of_nothing_gives_an_empty_table(spark):
+    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    incremental.upsert_calls(_calls(spark, []), target)
+    assert incremental.read_keyed_calls(spark, target).count() == 0
+    incremental.upsert_calls(_calls(spark, [_row(3)]), target)
+    assert _as_set(incremental.read_keyed_calls(spark, target)) == [_row(3)]
