@@ -21,6 +21,7 @@ from pyspark.sql import types as T_types
 from callgrid import schemas
 from callgrid.functions import time as T
 from callgrid.session import job_folder
+from callgrid.sources import tables
 from callgrid.streaming.keyed_log import KeyedVersionLog
 
 LATENESS = "21 days"
@@ -107,10 +108,25 @@ def run_to_table(result: DataFrame, table: KeyedVersionLog, checkpoint: str) ->
     query.awaitTermination()
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file-name pattern to stream a stored table from.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams its parent folder, filtered to that file name.
+    """
+    path = path.rstrip("/")
+    files = spark.read.schema(schemas.CALLS).parquet(path).inputFiles()
+    name = path.rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rsplit("/", 1)[0], name
+    return path, "*.parquet"
+
+
 def _run(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema) -> DataFrame:
     folder = job_folder(spark, job, data_dir)
     table = KeyedVersionLog(f"{folder}/table", keys, schema)
-    stream = distinct_calls(read_calls_stream(spark, data_dir, file_glob="calls.parquet"))
+    source, pattern = stream_source(spark, tables.table_path(data_dir, "calls"))
+    stream = distinct_calls(read_calls_stream(spark, source, file_glob=pattern))
     run_to_table(build(stream), table, f"{folder}/checkpoint")
     return table.current(spark)
 
