@@ -50,7 +50,13 @@ USER_SCHEMA = T_types.StructType(
 )
 
 
-def read_calls_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch: larger batches amortise the per-batch cost when catching up.
+FILES_PER_BATCH = 16
+
+
+def read_calls_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Calls files under ``folder`` (matching ``file_glob``) as a stream, a few files per micro-batch."""
     return (
         spark.readStream.schema(schemas.CALLS)

@@ -72,3 +72,19 @@ def test_keyed_log_keeps_latest_version(spark):
     log.write_batch(spark.createDataFrame([(1, 2, 30)], sc.USER_SCHEMA), 1)
     log.write_batch(spark.createDataFrame([(1, 2, 30)], sc.USER_SCHEMA), 1)
     assert sorted(tuple(r) for r in log.current(spark).collect()) == [(1, 2, 30), (2, 1, 5)]
+
+
+def test_stream_source_for_a_folder_and_for_a_single_file(spark):
+    root = tempfile.mkdtemp(prefix="source-")
+    base = dt.datetime(2026, 5, 1, 9, 0)
+    rows = [_row(i, base + dt.timedelta(minutes=i), 2) for i in range(1, 7)]
+    spark.createDataFrame(rows, schemas.CALLS).repartition(3).write.parquet(os.path.join(root, "calls.parquet"))
+    folder, pattern = sc.stream_source(spark, os.path.join(root, "calls.parquet"))
+    assert (folder, pattern) == (os.path.join(root, "calls.parquet"), "*.parquet")
+    single = tempfile.mkdtemp(prefix="source-")
+    _write(spark, single, "tmp", rows)
+    inner = os.path.join(single, "tmp")
+    part = next(name for name in os.listdir(inner) if name.endswith(".parquet"))
+    os.replace(os.path.join(inner, part), os.path.join(single, "calls.parquet"))
+    folder, pattern = sc.stream_source(spark, os.path.join(single, "calls.parquet"))
+    assert (folder, pattern) == (single, "calls.parquet")
