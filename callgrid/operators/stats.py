@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgrid.operators.ordering import ordered_prefix_sum
+from callgrid.session import work_root
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
@@ -75,6 +76,13 @@ def approx_quantiles(
     ).select(F.col("p").cast("double"), F.col("value").cast("bigint"))
 
 
+def _materialized(totals: DataFrame) -> DataFrame:
+    """Checkpoint the totals: a summary pass and the main pass then read them
+    instead of re-running the aggregation behind them."""
+    work_root(totals.sparkSession)
+    return totals.checkpoint(eager=True)
+
+
 def _summary(totals: DataFrame, column: str) -> dict:
     row = totals.agg(
         F.count(F.col(column)).alias("n"),
@@ -95,6 +103,7 @@ def duration_histogram(
     every value in bin 0.
     """
     spark = totals.sparkSession
+    totals = _materialized(totals)
     row = totals.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     lo, hi = row["lo"], row["hi"]
     if lo is None:
@@ -127,6 +136,7 @@ def duration_kde(
     distinct values.
     """
     spark = totals.sparkSession
+    totals = _materialized(totals)
     stats = _summary(totals, column)
     # Two or more distinct values exactly when the minimum is below the maximum.
     if not stats["n"] or not stats["lo"] < stats["hi"]:

@@ -7,7 +7,7 @@ a bounded table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgrid.functions import time as T
@@ -115,10 +115,16 @@ def peak_hour_label(mart: DataFrame, percentile: float = 0.9) -> DataFrame:
 
 
 def busiest_hours(mart: DataFrame) -> DataFrame:
-    """Every hour whose call count equals the largest count (ties kept)."""
-    top = mart.agg(F.max("total_call_count").alias("__top"))
-    return mart.join(top, mart["total_call_count"] == top["__top"]).select(
-        "call_start_hour", "total_call_count", "total_call_duration"
+    """Every hour whose call count equals the largest count (ties kept).
+
+    The maximum is a window over the whole mart (at most 24 rows), so the
+    mart is computed once.
+    """
+    top = F.max("total_call_count").over(Window.partitionBy(F.lit(0)))
+    return (
+        mart.withColumn("__top", top)
+        .where(F.col("total_call_count") == F.col("__top"))
+        .select("call_start_hour", "total_call_count", "total_call_duration")
     )
 
 
