@@ -14,15 +14,17 @@ MAP_TOWERS = 100
 DISTINCT_CALLERS_RSD = 0.01
 
 
-def tower_usage(usable: DataFrame) -> DataFrame:
+def tower_usage(usable: DataFrame, distinct_users: bool = False) -> DataFrame:
     """Per caller tower name: total duration and the rows with a caller name.
 
     ``total_users`` counts calls, not distinct users, as the published tower
-    mart always has; :func:`tower_distinct_users` gives the distinct count.
+    mart always has; ``distinct_users=True`` counts distinct caller names
+    instead, and :func:`tower_distinct_users` counts distinct caller ids.
     """
+    users = F.countDistinct("caller_user_name") if distinct_users else F.count("caller_user_name")
     return usable.groupBy("caller_tower_name").agg(
         F.sum("call_duration").cast("bigint").alias("total_call_duration"),
-        F.count("caller_user_name").alias("total_users"),
+        users.alias("total_users"),
     )
 
 
@@ -71,10 +73,11 @@ def top_towers(stats: DataFrame, n: int = TOP_TOWERS) -> DataFrame:
     return head.select("position", "caller_tower_name", "total_call_duration", "total_users")
 
 
-def tower_map_points(geo_stats: DataFrame, n: int = MAP_TOWERS) -> DataFrame:
+def tower_map_points(geo_stats: DataFrame, n: int = MAP_TOWERS, color: str | None = None) -> DataFrame:
     """Mercator map points of the ``n`` busiest towers that fall inside the map frame.
 
-    Bubble size is talk time / 1000.
+    Bubble size is talk time / 1000; an optional ``color`` column of the
+    input passes through for colouring the bubbles.
     """
     order = [
         ("total_call_duration", False),
@@ -91,6 +94,7 @@ def tower_map_points(geo_stats: DataFrame, n: int = MAP_TOWERS) -> DataFrame:
         geo.mercator_x(lon).alias("x"),
         geo.mercator_y(lat).alias("y"),
         (F.col("total_call_duration") / F.lit(1000.0)).alias("size"),
+        *([color] if color else []),
     )
 
 

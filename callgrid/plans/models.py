@@ -51,6 +51,20 @@ def hash_split(df: DataFrame, key: str, seed: int = SPLIT_SEED, test_fraction: f
     return labelled
 
 
+def random_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """Add ``split`` with Spark's ``randomSplit``: about ``test_fraction`` test rows.
+
+    Unlike :func:`hash_split`, the outcome depends on how ``df`` is
+    partitioned; use it where that is acceptable.  Fails when a side is empty.
+    """
+    train, test = df.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    labelled = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    sides = {r["split"]: r["n"] for r in labelled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sides.get("train") or not sides.get("test"):
+        raise ValueError(f"the split leaves a side empty: {sides}")
+    return labelled
+
+
 def require_unique_fit(df: DataFrame, features: Sequence[str], label: str) -> bool:
     """Check a least-squares fit with intercept is unique; False when the label is constant.
 

@@ -107,3 +107,27 @@ def append_star_tables(
     append_table(towers, url, "cell_towers", options, batch_rows)
     out = enrich.to_source_spelling(calls) if source_spelling else calls
     append_table(out, url, "calls", options, batch_rows)
+
+
+def truncate_tables(
+    spark: SparkSession, url: str, tables: tuple[str, ...] = ("calls", "cell_towers", "users"), options: dict | None = None
+) -> None:
+    """Empty database tables and keep their definitions (children before parents).
+
+    Each table is overwritten with no rows and ``truncate`` set, so Spark issues
+    a TRUNCATE instead of dropping and re-creating the table.  A target whose
+    foreign keys forbid truncating a parent needs its key checks relaxed on
+    the connection, through ``options``.
+    """
+    for table in tables:
+        empty = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(options or {})).load()
+        (
+            empty.limit(0)
+            .write.format("jdbc")
+            .option("url", url)
+            .option("dbtable", table)
+            .option("truncate", "true")
+            .options(**(options or {}))
+            .mode("overwrite")
+            .save()
+        )

@@ -63,3 +63,9 @@ def test_split_with_an_empty_side_fails(spark):
 def test_split_is_the_seeded_hash(spark, sf001):
     tests = sorted(r["call_start_hour"] for r in models.train_test_split(spark, sf001).collect() if r["split"] == "test")
     assert tests == [1, 10, 12, 20, 21]
+
+
+def test_random_split_has_both_sides(spark):
+    df = spark.range(200).withColumnRenamed("id", "call_start_hour")
+    sides = {r["split"]: r["count"] for r in models.random_split(df).groupBy("split").count().collect()}
+    assert sides["train"] + sides["test"] == 200 and sides["test"] > 10

@@ -109,3 +109,11 @@ def test_empty_feed_gives_empty_or_null_reports(spark):
     assert stats.duration_kde(totals).count() == 0
     row = stats.duration_stats(totals).first()
     assert (row["users"], row["mean"], row["stddev"]) == (0, None, None)
+
+
+def test_tower_usage_can_count_distinct_names(spark):
+    rows = spark.createDataFrame(
+        [("T", "a", 1), ("T", "a", 2), ("T", "b", 3)], "caller_tower_name string, caller_user_name string, call_duration bigint"
+    )
+    assert towers.tower_usage(rows).first()["total_users"] == 3
+    assert towers.tower_usage(rows, distinct_users=True).first()["total_users"] == 2
