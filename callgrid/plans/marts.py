@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callgrid.operators import cleaning, enrich, towers, traffic, users
 from callgrid.operators.ordering import rank_descending
@@ -37,7 +38,7 @@ MARTS = (
 )
 
 
-def _write_all(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], root: str) -> None:
+def _write_all(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], root: str) -> dict[str, StructType]:
     """Build and write independent marts as concurrent Spark jobs; any failure fails the run.
 
     Small marts then share the executors instead of leaving them idle one
@@ -47,19 +48,21 @@ def _write_all(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]]
     # Resolve the checkpoint folder once, before builders checkpoint from several threads.
     work_root(spark)
 
-    def build_and_write(name: str) -> None:
-        files.parquet_sink(builders[name](), f"{root}/{name}")
+    def build_and_write(name: str) -> StructType:
+        df = builders[name]()
+        files.parquet_sink(df, f"{root}/{name}")
+        return df.schema
 
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        for future in [pool.submit(build_and_write, name) for name in builders]:
-            future.result()
+        futures = {name: pool.submit(build_and_write, name) for name in builders}
+        return {name: future.result() for name, future in futures.items()}
 
 
-def _segments(per_user_path: str, spark: SparkSession, root: str, cutoff: int) -> None:
+def _segments(per_user_path: str, spark: SparkSession, root: str, cutoff: int) -> dict[str, StructType]:
     stored = spark.read.parquet(per_user_path)
     ranked = rank_descending(stored, "total_call_duration", stored=True)
     ranked = ranked.select("id", "caller_user_name", "total_call_duration", F.col("rank").cast("bigint"))
-    _write_all(
+    return _write_all(
         spark,
         {
             "high_value_users": lambda: users.high_value_users(ranked, cutoff),
@@ -69,14 +72,17 @@ def _segments(per_user_path: str, spark: SparkSession, root: str, cutoff: int) -
     )
 
 
-def publish_record_marts(records: DataFrame, root: str, cutoff: int = users.HIGH_VALUE_CUTOFF) -> None:
-    """Clean the geo feed once and write its six marts under ``root``."""
+def publish_record_marts(
+    records: DataFrame, root: str, cutoff: int = users.HIGH_VALUE_CUTOFF
+) -> dict[str, StructType]:
+    """Clean the geo feed once and write its six marts under ``root``; returns their schemas."""
     spark = records.sparkSession
     processed = traffic.with_call_hours(cleaning.clean_records(records))
     files.parquet_sink(processed, f"{root}/processed_data")
-    stored = spark.read.parquet(f"{root}/processed_data")
+    stored = spark.read.schema(processed.schema).parquet(f"{root}/processed_data")
     usable = cleaning.nonnegative_duration(stored)
-    _write_all(
+    written = {"processed_data": processed.schema}
+    written |= _write_all(
         spark,
         {
             "busiest_hour": lambda: traffic.hourly_load(stored),
@@ -85,12 +91,13 @@ def publish_record_marts(records: DataFrame, root: str, cutoff: int = users.HIGH
         },
         root,
     )
-    _segments(f"{root}/call_duration_per_user", spark, root, cutoff)
+    written |= _segments(f"{root}/call_duration_per_user", spark, root, cutoff)
+    return written
 
 
 def publish_star_marts(
     calls: DataFrame, users_df: DataFrame, towers_df: DataFrame, root: str, cutoff: int = users.HIGH_VALUE_CUTOFF
-) -> None:
+) -> dict[str, StructType]:
     """Join, derive durations, clean once and write the six star marts under ``root``.
 
     ``busiest_hour`` here counts calls per ``start hour-end hour`` label.
@@ -98,9 +105,10 @@ def publish_star_marts(
     spark = calls.sparkSession
     details = enrich.clean_call_details(calls, users_df, towers_df)
     files.parquet_sink(details, f"{root}/processed_data")
-    stored = spark.read.parquet(f"{root}/processed_data")
+    stored = spark.read.schema(details.schema).parquet(f"{root}/processed_data")
     usable = cleaning.nonnegative_duration(stored)
-    _write_all(
+    written = {"processed_data": details.schema}
+    written |= _write_all(
         spark,
         {
             "busiest_hour": lambda: traffic.hour_span_counts(stored).select("call_hour", "count"),
@@ -109,13 +117,23 @@ def publish_star_marts(
         },
         root,
     )
-    _segments(f"{root}/call_duration_per_user", spark, root, cutoff)
+    written |= _segments(f"{root}/call_duration_per_user", spark, root, cutoff)
+    return written
 
 
-def mart_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per mart under ``root``: its name and row count."""
+def mart_row_counts(spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None) -> DataFrame:
+    """One row per mart under ``root``: its name and row count.
+
+    With the marts' ``schemas`` (as returned by a publish run) the files are
+    read without a schema-inference pass.
+    """
+
+    def read(name: str) -> DataFrame:
+        reader = spark.read if not schemas else spark.read.schema(schemas[name])
+        return reader.parquet(f"{root}/{name}")
+
     parts = [
-        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("mart"), "row_count"
         )
         for name in MARTS
@@ -209,8 +227,8 @@ UNION ALL SELECT 'call_data_by_tower', CAST(count(DISTINCT caller_tower_name) AS
 def publish_marts_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the geo feed once, publish its six marts, and report each mart's rows."""
     root = record_marts_root(spark, data_dir)
-    publish_record_marts(tables.call_records(spark, data_dir), root)
-    return mart_row_counts(spark, root)
+    written = publish_record_marts(tables.call_records(spark, data_dir), root)
+    return mart_row_counts(spark, root, written)
 
 
 _STAR_USABLE = f"(SELECT * FROM ({sr.CLEAN_DETAILS_SQL}) d WHERE call_duration >= 0)"
@@ -229,10 +247,10 @@ UNION ALL SELECT 'call_data_by_tower', CAST(count(DISTINCT caller_tower_name) AS
 def publish_marts_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the star tables, derive durations, clean once, publish six marts, report their rows."""
     root = star_marts_root(spark, data_dir)
-    publish_star_marts(
+    written = publish_star_marts(
         tables.calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir), root
     )
-    return mart_row_counts(spark, root)
+    return mart_row_counts(spark, root, written)
 
 
 def _published_record_marts(spark: SparkSession, data_dir: str) -> str:
