@@ -88,3 +88,40 @@ def test_stream_source_for_a_folder_and_for_a_single_file(spark):
     os.replace(os.path.join(inner, part), os.path.join(single, "calls.parquet"))
     folder, pattern = sc.stream_source(spark, os.path.join(single, "calls.parquet"))
     assert (folder, pattern) == (single, "calls.parquet")
+
+
+def _two_arrivals(spark, root):
+    base = dt.datetime(2026, 7, 1, 18, 0)
+    first = [_row(1, base, 5, caller=3, tower=9), _row(2, base + dt.timedelta(minutes=7), 1, caller=4, tower=9),
+             _row(3, base, None, caller=3, tower=9), _row(4, base, -1, caller=3, tower=2)]
+    later = [_row(5, base + dt.timedelta(days=22), 2, caller=5, tower=2),
+             _row(6, base + dt.timedelta(days=3, minutes=20), 4, caller=4, tower=9),
+             _row(1, base, 5, caller=3, tower=9)]
+    source = os.path.join(root, "in")
+    os.makedirs(source)
+    for name, rows in (("a", first), ("b", later)):
+        _write(spark, source, f"part_{name}", rows)
+        inner = os.path.join(source, f"part_{name}")
+        part = next(f for f in os.listdir(inner) if f.endswith(".parquet"))
+        os.replace(os.path.join(inner, part), os.path.join(source, f"{name}.parquet"))
+        yield source, spark.createDataFrame(first if name == "a" else first + later, schemas.CALLS).dropDuplicates()
+
+
+def test_tower_windows_and_caller_totals_after_restart(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    secs = T.duration_seconds("call_start_date_time", "call_end_date_time")
+    for source, every in _two_arrivals(spark, root):
+        towers = _run(spark, source, f"{root}/towers", sc.tower_windows, ["caller_tower_id", "window_start"], sc.TOWER_SCHEMA)
+        callers = _run(spark, source, f"{root}/callers", sc.user_totals, ["caller_user_id"], sc.USER_SCHEMA)
+    expected_towers = every.groupBy(
+        "caller_tower_id",
+        F.window(T.wall_clock_instant("call_start_date_time"), "15 minutes").start.alias("w"),
+    ).agg(F.count(F.lit(1)).alias("calls"), F.countDistinct("caller_user_id").alias("callers")).select(
+        "caller_tower_id", T.instant_wall_clock("w").alias("window_start"), "calls", "callers"
+    )
+    valid = F.col("call_end_date_time").isNotNull() & (F.col("call_end_date_time") >= F.col("call_start_date_time"))
+    expected_callers = every.where(valid).groupBy("caller_user_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(secs).cast("bigint").alias("seconds")
+    )
+    assert sorted(map(tuple, towers.collect())) == sorted(map(tuple, expected_towers.collect()))
+    assert sorted(map(tuple, callers.collect())) == sorted(map(tuple, expected_callers.collect()))
