@@ -14,6 +14,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
         ("1", "a,b", 'say "hi"', " lead", "trail ", "2026-01-01 00:00:00", "", None, "Outgoing"),
         ("2", "line\nbreak", "é", "Ω, Ω", "\"\"", "x", None, "0 days 00:00:01", ""),
         (" 3", None, "", "back\\slash", "#hash", "y", "z", "q", "Incoming"),
+        ("4", "carriage\rreturn", "tab\tbed", "crlf\r\nend", "'single'", "\u00a0nbsp", "z", None, "x"),
     ]
     df = spark.createDataFrame(rows, schemas.FLAT_CALL_RECORDS)
     path = tempfile.mkdtemp(prefix="csv-") + "/out"
