@@ -37,7 +37,12 @@ _EMPTY_MARKER = "\u0000\u2400quoted-empty\u2400\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header under ``schema`` (quoted line breaks allowed)."""
+    """Read CSV files with a header under ``schema`` (quoted line breaks allowed).
+
+    With quoted line breaks allowed, each file is read by one task rather than
+    split, so read parallelism comes from the number of files; the writer
+    produces one file per task.
+    """
     options = dict(_COMMON, emptyValue=_EMPTY_MARKER, multiLine="true", mode="FAILFAST")
     df = spark.read.schema(schema).options(**options).csv(path)
     restored = [
