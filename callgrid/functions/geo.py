@@ -25,13 +25,16 @@ def _isometric_latitude(lat_rad: Column) -> Column:
 
 
 def mercator_x(lon: Column) -> Column:
+    """Metres east of longitude 79 on the map."""
     return F.lit(_K) * F.radians(lon - F.lit(MAP_LON_MIN))
 
 
 def mercator_y(lat: Column) -> Column:
+    """Metres north of latitude 5 on the map."""
     origin = math.log(math.tan(math.pi / 4 + math.radians(MAP_LAT_MIN) / 2))
     return F.lit(_K) * (_isometric_latitude(F.radians(lat)) - F.lit(origin))
 
 
 def in_map_frame(lat: Column, lon: Column) -> Column:
+    """True for points inside the map frame (bounds included)."""
     return lat.between(MAP_LAT_MIN, MAP_LAT_MAX) & lon.between(MAP_LON_MIN, MAP_LON_MAX)

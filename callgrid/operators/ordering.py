@@ -40,6 +40,7 @@ _BUCKET = "__bucket"
 
 
 def sort_columns(order: Order) -> list[Column]:
+    """Sort expressions for an ``Order`` (ascending puts nulls first, descending last)."""
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 

@@ -206,10 +206,12 @@ def inspect_marts(spark: SparkSession, root: str, preview: int = 10) -> DataFram
 
 
 def record_marts_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the marts published from the geo feed of ``data_dir``."""
     return job_folder(spark, "record_marts", data_dir)
 
 
 def star_marts_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the marts published from the star tables of ``data_dir``."""
     return job_folder(spark, "star_marts", data_dir)
 
 

@@ -95,6 +95,7 @@ def require_unique_fit(df: DataFrame, features: Sequence[str], label: str) -> bo
 
 
 def linear_pipeline(features: Sequence[str], label: str) -> Pipeline:
+    """Feature assembly and an unregularised least-squares fit with intercept."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -104,6 +105,7 @@ def linear_pipeline(features: Sequence[str], label: str) -> Pipeline:
 
 
 def forest_pipeline(features: Sequence[str], label: str, seed: int = FOREST_SEED) -> Pipeline:
+    """Feature assembly and a seeded random-forest regression with default settings."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -119,6 +121,7 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> Pipelin
 
 
 def linear_coefficients(model: PipelineModel) -> tuple[float, list[float]]:
+    """Intercept and coefficients of a fitted linear pipeline."""
     lr = model.stages[-1]
     return float(lr.intercept), [float(v) for v in lr.coefficients]
 
@@ -134,6 +137,7 @@ def stored_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mart of ``data_dir`` with its train/test ``split`` column."""
     return hash_split(stored_hourly_mart(spark, data_dir), "call_start_hour")
 
 

@@ -60,22 +60,27 @@ FROM (SELECT caller_tower_name,
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geo call feed as stored."""
     return tables.call_records(spark, data_dir)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geo feed cleaned: exact repeats once, rows with a null or NaN dropped."""
     return cleaning.clean_records(records(spark, data_dir))
 
 
 def usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean records with a duration of zero or more."""
     return cleaning.nonnegative_duration(clean(spark, data_dir))
 
 
 def hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mart over clean records."""
     return traffic.hourly_load(clean(spark, data_dir))
 
 
 def tower_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tower mart over usable records."""
     return towers.tower_usage_geo(usable(spark, data_dir))
 
 

@@ -55,4 +55,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def text_schema(columns: list[str]) -> T.StructType:
+    """An all-text schema with the given column names."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])

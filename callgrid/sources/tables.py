@@ -8,6 +8,7 @@ from callgrid import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder (``<name>.parquet``, a file or a folder)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -17,20 +18,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers: id, phone number, user name, email."""
     return read_table(spark, data_dir, "users")
 
 
 def cell_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell towers: id, name, location."""
     return read_table(spark, data_dir, "cell_towers")
 
 
 def calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls: ids of both users and towers, start, end and type."""
     return read_table(spark, data_dir, "calls")
 
 
 def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geo call feed: names, times, integer duration, type and coordinates."""
     return read_table(spark, data_dir, "call_records")
 
 
 def flat_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat call feed, every column text."""
     return read_table(spark, data_dir, "flat_call_records")
