@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callgrid.llm import bpe, exact_dedup, mixing, secrets, token_files
+from callgrid.llm import bpe, exact_dedup, language, mixing, secrets, token_files, toxicity, vectors
 from callgrid.llm.storage import new_folder
 
 
@@ -43,3 +44,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, scanned once for each distinct text."""
     return secrets.secret_report(documents(spark, folder), new_folder(spark, "secret-ledger"))
+
+
+def held_out() -> Column:
+    """Whether a document is set aside for testing: a fifth of them, by their id's checksum."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those not held out."""
+    docs = documents(spark, folder)
+    model = language.fit(docs.where(~held_out()))
+    return language.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from labels of those not held out."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lexicon = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"), F.col("toxic"))
+    return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies of every embedding among those with its label."""
+    return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

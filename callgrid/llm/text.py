@@ -93,20 +93,22 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray = np.empty(0, np.int64)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of words between ASCII white space, and each row's first word.
 
-    A word never runs from one row into the next.
+    A word never runs from one row into the next, nor across a position in ``cuts``.
     """
     space = np.ones(len(data) + 1, bool)
     space[:-1] = SPACE[data]
     before = np.ones(len(data) + 1, bool)
     before[1:] = space[:-1]
     before[offsets] = True
+    before[cuts] = True
     starts = np.flatnonzero(before[:-1] & ~space[:-1])
     last = space[1:].copy()
     inner = offsets[(offsets > 0)]
     last[inner - 1] = True
+    last[cuts - 1] = True
     ends = np.flatnonzero(last & ~space[:-1]) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
