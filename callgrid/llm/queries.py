@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm import bpe, exact_dedup, language, mixing, secrets, token_files, toxicity, vectors
+from callgrid.llm import bpe, exact_dedup, jaccard, language, mixing, secrets, token_files, toxicity, vectors
 from callgrid.llm.storage import new_folder
 
 
@@ -69,3 +69,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies of every embedding among those with its label."""
     return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, by its sets of four-word shingles."""
+    return jaccard.similar_texts(documents(spark, folder), words=4, percent=85)

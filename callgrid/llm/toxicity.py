@@ -104,7 +104,8 @@ class Lexicon:
                 covered.append((start, end))
             elif length > best.get(start, (0, 0.0))[0]:
                 best[start] = length, weight
-        return sum(w for s, (_, w) in best.items() if not any(a <= s < b for a, b in covered))
+        # An entry counts once, however often a text repeats it.
+        return sum({folded[s : s + n]: w for s, (n, w) in best.items() if not any(a <= s < b for a, b in covered)}.values())
 
     def value(self, total: float, folded: str) -> float:
         """The weight normalised by length: long texts need more for the same score."""
