@@ -136,23 +136,25 @@ def fit(df: DataFrame, per_language: int = 500, text: str = "text", lang: str =
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
-def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The language of each whole text as ``lang_pred``, and its probability as ``score``.
+def identify(df: DataFrame, model: LanguageModel, text: str = "text", columns: list[str] | None = None, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language of each whole text and its probability, as columns called ``names``.
 
     A text that is null or has no letter gets ``und`` with a score of 0.  Every
-    row of ``df`` gives one row.
+    row of ``df`` gives one row, with its ``columns`` (all unless given); those
+    that already have one of the ``names`` are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)  # its size is fixed by BITS and the number of languages
+    kept = [c for c in columns or df.columns if c not in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNKNOWN], object)
+        languages = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in batches:
-            for row, end, data, offsets in byte_chunks(batch.column("text"), 1 << 19):
+            for row, end, data, offsets in byte_chunks(batch.column(text), 1 << 19):
                 chances, letters = shared.value.scores(data, offsets)
-                best = np.where(letters, chances.argmax(axis=1), len(names) - 1)
+                best = np.where(letters, chances.argmax(axis=1), len(languages) - 1)
                 score = np.where(letters, chances.max(axis=1), 0.0)
-                yield pa.RecordBatch.from_arrays([batch.column("key").slice(row, end - row), pa.array(names[best], pa.string()), pa.array(score)], ["key", "lang_pred", "score"])
+                rows = batch.slice(row, end - row)
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(languages[best], pa.string()), pa.array(score)], [*kept, *names])
 
-    kind = df.schema[key].dataType.simpleString()
-    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+    fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept]
+    return df.mapInArrow(run, ", ".join([*fields, f"`{names[0]}` string", f"`{names[1]}` double"]))

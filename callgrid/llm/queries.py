@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm import bpe, exact_dedup, jaccard, language, mixing, secrets, token_files, toxicity, vectors
+from callgrid.llm import bpe, exact_dedup, jaccard, language, mixing, repeats, secrets, token_files, toxicity, vectors
 from callgrid.llm.storage import new_folder
 
 
@@ -55,7 +55,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from those not held out."""
     docs = documents(spark, folder)
     model = language.fit(docs.where(~held_out()))
-    return language.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return language.identify(docs.select("doc_id", "text"), model, columns=["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +74,9 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document, by its sets of four-word shingles."""
     return jaccard.similar_texts(documents(spark, folder), words=4, percent=85)
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(documents(spark, folder), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
