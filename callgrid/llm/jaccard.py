@@ -28,6 +28,8 @@ COMMON_SHINGLES = 1 << 17
 COUNTED_AT_ONCE = 1 << 22
 LARGEST_SMALL_SET = 64
 BLOCK_ROWS = 1_024
+#: Bytes of a shingle's fingerprint that tell it from those of another set.
+VALUE_BYTES = 5
 
 
 def common_shingles(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,86 +107,160 @@ def cheapest_boundary(sets: DataFrame) -> int:
 
 
 def postings(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """The keys under which sets meet: subsets of two among small sets, single shingles otherwise."""
-    small = F.col("size") <= boundary
-    subsets = F.expr("flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)), b -> xxhash64(least(a, b), greatest(a, b)))))")
+    """The keys under which sets meet: subsets of two among small sets, single shingles otherwise.
+
+    ``reach`` is the most shingles that a set can share with another if the key
+    holds the first ones that they share.
+    """
+    subsets = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
+        (b, j) -> struct(xxhash64(least(a, b), greatest(a, b)) as shared, int(size - i - j) as reach))))"""
+    singles = "transform(slice(rarest, 1, greatest(size(rarest) - 1, 1)), (a, i) -> struct(a as shared, int(size - i) as reach))"
     # A small set can be similar to a large one only if it is nearly as large as the boundary.
-    singles = F.when(F.col("size") * 100 >= boundary * percent, F.slice("rarest", 1, F.greatest(F.size("rarest") - 1, F.lit(1)))).otherwise(F.array().cast("array<long>"))
-    keys = F.when(small, F.concat(singles, subsets)).otherwise(singles)
-    return sets.select("id", F.explode(keys).alias("shared"))
+    keys = F.expr(f"""case when size > {boundary} then {singles}
+        when size * 100 >= {boundary * percent} then concat({singles}, {subsets}) else {subsets} end""")
+    return sets.select("id", F.col("size").cast("int").alias("size"), F.inline(keys))
 
 
-def links_in_group(ids: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning set of the links among sets, by counting overlaps over their inverted lists."""
+def meetings(met: DataFrame, percent: int) -> DataFrame:
+    """The sets of each list that may be similar to another of its sets, with the list's smallest member."""
+    # Two sets are similar only if the reach of both, times 1 + threshold, covers the
+    # threshold's part of their sizes.  So their margins add up to no less than 0.
+    margin = F.col("reach") * (100 + percent) - F.col("size") * (2 * percent)
+    lists = met.groupBy("shared").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("id").alias("pivot"), F.sum("size").alias("sizes"), F.min("reach").alias("least_reach"), F.max(margin).alias("best")
+    )
+    lists = lists.where(f"sets > 2 or sets = 2 and least_reach * {100 + percent} >= sizes * {percent}").select("shared", "pivot", "best")
+    return met.join(lists, "shared").where(margin + F.col("best") >= 0)
+
+
+def similar_sizes(met: DataFrame, percent: int) -> DataFrame:
+    """The groups of sets that meet in lists with one pivot, split into bands of similar size.
+
+    A set belongs to its own band and to the next, so sets similar enough share
+    a band that is one's own.  Groups of one are left out.
+    """
+    own = F.floor(F.log("size") / float(1.001 * np.log(100 / percent)) if percent < 100 else F.col("size")).cast("int")
+    banded = met.groupBy("pivot", "id").agg(F.first("size").alias("size")).withColumn("own", own).select("pivot", "id", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+    useful = banded.groupBy("pivot", "band").agg(F.count(F.lit(1)).alias("sets"), F.max(F.col("own") == F.col("band")).alias("at_home")).where("sets > 1 and at_home")
+    return banded.join(useful, ["pivot", "band"], "left_semi").select("pivot", "band", "id")
+
+
+def overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many values any two sets share, counted over their inverted lists."""
     size = np.diff(offsets)
-    if len(ids) == 2:
-        both = len(np.intersect1d(values[: size[0]], values[size[0] :], assume_unique=True))
-        linked = 100 * both >= percent * (size.sum() - both)
-        return (ids[:1], ids[1:]) if linked else (ids[:0], ids[:0])
+    if len(size) == 2:
+        both = len(np.intersect1d(values[: size[0]], values[size[0] :]))
+        return np.array([[size[0], both], [both, size[1]]])
     _, place, uses = np.unique(values, return_inverse=True, return_counts=True)
     shared = uses > 1
-    owner, column = np.repeat(np.arange(len(ids)), size)[shared[place]], (np.cumsum(shared) - 1)[place[shared[place]]]
-    both = np.zeros((len(ids), len(ids)), np.float32)
+    owner, column = np.repeat(np.arange(len(size)), size)[shared[place]], (np.cumsum(shared) - 1)[place[shared[place]]]
+    both = np.zeros((len(size), len(size)), np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for start in range(0, int(shared.sum()), 4096):
         a, b = np.searchsorted(column, [start, start + 4096])
-        lists = np.zeros((len(ids), 4096), np.float32)
+        lists = np.zeros((len(size), min(4096, int(shared.sum()) - start)), np.float32)
         lists[owner[a:b], column[a:b] - start] = 1
         both += lists @ lists.T
+    return both.astype(np.int64)
+
+
+def links_in_group(ids: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning set of the links among sets given in full."""
+    both, size = overlaps(values, offsets), np.diff(offsets)
     left, right = np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
     return spanning(ids[left], ids[right]) if len(left) else (ids[:0], ids[:0])
 
 
+def possible_in_group(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
+    """The sets that may be similar to another, judging by their rarest shingles.
+
+    Of two sets, take the one whose rarest shingles end first in the common
+    order: what both share is among those, or beyond them in that set.
+    """
+    both = overlaps(values, offsets)
+    taken = np.diff(offsets)
+    last = values[offsets[1:] - 1]
+    rest = np.where(last[:, None] <= last, (sizes - taken)[:, None], sizes - taken)
+    possible = (both + rest) * (100 + percent) >= percent * (sizes[:, None] + sizes)
+    np.fill_diagonal(possible, False)
+    return ids[possible.any(axis=1)]
+
+
+def dealt_groups(members: DataFrame) -> DataFrame:
+    """Add ``part`` to the members of each group (``pivot``, ``band``).
+
+    A group of several blocks has a part for each pair of blocks, so any two
+    members meet in one of bounded size.
+    """
+    blocks = members.groupBy("pivot", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    parts = F.expr("explode(transform(sequence(0, blocks - 1), other -> least(own, other) * blocks + greatest(own, other)))")
+    return members.join(blocks, ["pivot", "band"]).withColumn("own", own).select("id", "pivot", "band", parts.alias("part"))
+
+
 def find_links(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different sets, enough to connect all that are similar."""
-    met = stored(postings(sets, cheapest_boundary(sets), percent), "set-postings")
-    first = met.groupBy("shared").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shared", "pivot")
-    members = met.join(first, "shared").select("pivot", "id").distinct()
-    members = stored(members.unionByName(members.select("pivot", F.col("pivot").alias("id"))).distinct(), "set-groups")
-    blocks = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.expr("transform(sequence(0, blocks - 1), other -> least(own, other) * blocks + greatest(own, other))")
-    dealt = members.join(blocks, "pivot").withColumn("own", own).select("id", F.struct("pivot", pairs.alias("parts")).alias("group"))
-    groups = dealt.groupBy("id").agg(F.collect_list("group").alias("groups"))  # at most one for each of the set's rarest shingles
+    met = postings(sets, cheapest_boundary(sets), percent)
+    members = stored(similar_sizes(meetings(met, percent), percent), "set-groups")
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (pivot, band, _), columns in whole_groups(batches, "id", "size", "rarest"):
+            ids, sizes = (np.array(c, np.int64) for c in columns[:2])
+            values = np.concatenate(columns[2])
+            found = possible_in_group(ids, sizes, values, offsets_of(np.array([len(c) for c in columns[2]], np.int64)), percent)
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), pivot)), pa.array(np.full(len(found), band), pa.int32()), pa.array(found)], ["pivot", "band", "id"])
+
+    likely = stored(by_group(dealt_groups(members).join(sets.select("id", "size", "rarest"), "id")).mapInArrow(narrow, "pivot long, band int, id long"), "likely-groups").distinct()
+    groups = dealt_groups(likely).groupBy("id").agg(F.collect_list(F.struct("pivot", "band", "part")).alias("groups"))
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, count, owner, values in shingle_sets(batch.column("text"), words):
                 bounds = offsets_of(np.bincount(owner, minlength=count))
-                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), count, [None, pa.py_buffer(bounds * 8), pa.py_buffer(values)]).cast(pa.binary())
+                short = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :VALUE_BYTES])
+                column = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer((bounds * VALUE_BYTES).astype(np.int32)), pa.py_buffer(short)])
                 part = batch.slice(row, count)
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("groups"), column], ["id", "groups", "values"])
 
     kind = groups.schema["groups"].dataType.simpleString()
     full = rows.join(groups, "id").select("id", "groups", "text").mapInArrow(complete, f"id long, groups {kind}, values binary")
-    sent = full.select("id", "values", F.explode("groups").alias("group")).select("id", "values", "group.pivot", F.explode("group.parts").alias("part"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, values in whole_groups(batches):
-            offsets = offsets_of(np.array([len(v) // 8 for v in values], np.int64))
-            left, right = links_in_group(ids, np.frombuffer(b"".join(values), np.uint64), offsets, percent)
+        for _, (ids, values) in whole_groups(batches, "id", "values"):
+            offsets = offsets_of(np.array([len(v) // VALUE_BYTES for v in values], np.int64))
+            whole = np.zeros((offsets[-1], 8), np.uint8)
+            whole[:, :VALUE_BYTES] = np.frombuffer(b"".join(values), np.uint8).reshape(-1, VALUE_BYTES)
+            left, right = links_in_group(np.array(ids, np.int64), whole.view(np.uint64).ravel(), offsets, percent)
             if len(left):
                 yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["src", "dst"])
 
-    return sent.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "id").mapInArrow(compare, "src long, dst long")
+    return by_group(full.select("id", "values", F.inline("groups"))).mapInArrow(compare, "src long, dst long")
+
+
+def by_group(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each group's part together, one after the other."""
+    return rows.repartition("pivot", "band", "part").sortWithinPartitions("pivot", "band", "part", "id")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Ids and values of each group in rows sorted by pivot and part."""
-    key, ids, values = None, [], []
+def whole_groups(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, list[list]]]:
+    """Each group of at least two in sorted rows: its key, and its values in the named columns."""
+    key, held = None, []
     for batch in batches:
         for start in range(0, len(batch), 512):
             rows = batch.slice(start, 512)
-            for pivot, part, member, value in zip(*(rows.column(c).to_pylist() for c in ("pivot", "part", "id", "values")), strict=True):
-                if key != (pivot, part):
-                    if len(ids) > 1:
-                        yield np.array(ids, np.int64), values
-                    key, ids, values = (pivot, part), [], []
-                ids.append(member)
-                values.append(value)
-    if len(ids) > 1:
-        yield np.array(ids, np.int64), values
+            columns = [rows.column(n) for n in names]
+            values = [[v.values.to_numpy() for v in c] if pa.types.is_list(c.type) else c.to_pylist() for c in columns]
+            groups = zip(*(rows.column(c).to_pylist() for c in ("pivot", "band", "part")), strict=True)
+            for group, *row in zip(groups, *values, strict=True):
+                if key != group:
+                    if len(held) > 1:
+                        yield key, [list(c) for c in zip(*held, strict=True)]
+                    key, held = group, []
+                held.append(row)
+    if len(held) > 1:
+        yield key, [list(c) for c in zip(*held, strict=True)]
 
 
 def similar_texts(df: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -31,10 +31,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows that repeat both id and text are one document.
     """
-    kept = exact_dedup.exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))  # a null id is the smallest
+    kept = exact_dedup.exact_groups(docs).where("kept").groupBy(key.alias("_key")).agg(F.collect_set("text_sha256").alias("_texts"))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (digest == F.col("_kept_text"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    found = docs.withColumn("_key", key).join(kept, "_key").where(F.array_contains("_texts", digest))
+    return found.dropDuplicates(["_key", "text"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
