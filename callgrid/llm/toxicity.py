@@ -117,17 +117,17 @@ class Lexicon:
 
 
 def without_copies(texts: list[str]) -> list[int]:
-    """Places of texts that share none of their four lowest word-triple checksums with an earlier one.
+    """Places of texts whose two lowest word-triple checksums are not those of an earlier one.
 
     Copies of one text would make its rare words look like a common habit.
     """
     seen, kept = set(), []
     for place, text in enumerate(texts):
         words = text.split()
-        lowest = set(nsmallest(4, {crc32(" ".join(words[i : i + 3]).encode()) for i in range(max(1, len(words) - 2))}))
-        if not lowest & seen:
+        lowest = tuple(nsmallest(2, {crc32(" ".join(words[i : i + 3]).encode()) for i in range(max(1, len(words) - 2))}))
+        if lowest not in seen:
             kept.append(place)
-        seen |= lowest
+        seen.add(lowest)
     return kept
 
 
