@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'D days HH:MM:SS' with D a possibly negative integer, HH 00-23, MM and SS 00-59.
-DAY_SPAN_PATTERN = r"^(-?[0-9]+) days ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+DAY_SPAN_PATTERN = r"^(-?[0-9]+) days ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def span_text_to_seconds(text: Column | str) -> Column:

@@ -39,7 +39,9 @@ def fk_orphans(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFra
             F.expr(f"stack({len(keys)}, {stack_args}) AS (constraint_name, missing_id)"),
         ).where(F.col("missing_id").isNotNull())
         known = parents[parent].select(F.col("id").alias("missing_id"))
-        parts.append(refs.join(known, "missing_id", "left_anti"))
+        # Each id is looked up once, however many calls refer to it.
+        missing = refs.select("missing_id").distinct().join(known, "missing_id", "left_anti")
+        parts.append(refs.join(missing, "missing_id"))
     orphans = parts[0].unionByName(parts[1])
     return orphans.select("call_id", "constraint_name", F.col("missing_id").cast("bigint")).distinct()
 

@@ -73,7 +73,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
-_WHOLE_NUMBER = "^[0-9]+$"
+_WHOLE_NUMBER = r"^[0-9]+\z"
 
 
 def validate_flat_records(raw: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ SELECT node AS user_id, min(root) AS component FROM reach GROUP BY node
 
 def call_graph_edges(calls: DataFrame, users: DataFrame) -> DataFrame:
     """Caller-callee pairs of calls whose two user ids both exist; self-calls dropped."""
-    ids = users.select("id").distinct()
+    ids = users.select("id")  # a repeated id does no harm in a semi-join
     return (
         calls.select(F.col("caller_user_id").alias("src"), F.col("callee_user_id").alias("dst"))
         .where(F.col("src") != F.col("dst"))

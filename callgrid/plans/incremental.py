@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callgrid import schemas
-from callgrid.session import job_folder, work_root
+from callgrid.session import durable_folder, work_root
 from callgrid.sources import tables
 
 _COMMIT_SCHEMA = T.StructType(
@@ -87,7 +87,7 @@ INCREMENTAL_CALL_LOAD_SQL = "SELECT DISTINCT * FROM calls"
 
 def incremental_call_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly arrived calls to the curated calls table; return the curated table."""
-    target = job_folder(spark, "incremental_call_load", data_dir)
+    target = durable_folder(spark, "incremental_call_load", data_dir)
     load_new_calls(tables.calls(spark, data_dir), target)
     return read_curated(spark, target)
 
@@ -163,6 +163,6 @@ WHERE rn = 1
 
 def upsert_call_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the calls into the id-keyed curated table; corrected versions replace earlier ones."""
-    target = f"{job_folder(spark, 'upsert_call_corrections', data_dir)}/calls_by_id"
+    target = f"{durable_folder(spark, 'upsert_call_corrections', data_dir)}/calls_by_id"
     upsert_calls(tables.calls(spark, data_dir), target)
     return read_keyed_calls(spark, target)

@@ -14,7 +14,6 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -256,13 +255,9 @@ def publish_marts_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_record_marts(spark: SparkSession, data_dir: str) -> str:
-    """The record marts' root, publishing them first when no earlier run left them there."""
+    """The record marts' root, with the marts published from the feed as it now stands."""
     root = record_marts_root(spark, data_dir)
-    try:
-        for name in MARTS:
-            spark.read.parquet(f"{root}/{name}").schema
-    except AnalysisException:
-        publish_record_marts(tables.call_records(spark, data_dir), root)
+    publish_record_marts(tables.call_records(spark, data_dir), root)
     return root
 
 
@@ -274,6 +269,29 @@ def mart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_mart(spark, _published_record_marts(spark, data_dir), "busiest_hour")
 
 
+STAR_MART_REPORT_SQL = _STAR_TOTALS[1:-1]
+STAR_BUSIEST_HOUR_MART_SQL = f"""
+SELECT CAST(hour(call_start_date_time) AS VARCHAR) || '-' || CAST(hour(call_end_date_time) AS VARCHAR) AS call_hour, CAST(count(*) AS BIGINT) AS count
+FROM ({sr.CLEAN_DETAILS_SQL}) c GROUP BY 1
+"""
+
+
+def _star_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A mart published from the star tables as they now stand."""
+    publish_marts_from_star(spark, data_dir)
+    return load_mart(spark, star_marts_root(spark, data_dir), name)
+
+
+def star_mart_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Talk time per user from the star tables' published mart."""
+    return _star_mart(spark, data_dir, "call_duration_per_user")
+
+
+def star_busiest_hour_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per start-hour to end-hour label from the star tables' published mart."""
+    return _star_mart(spark, data_dir, "busiest_hour")
+
+
 def inspect_record_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and stored files of each mart published from the geo feed."""
     return inspect_marts(spark, _published_record_marts(spark, data_dir))

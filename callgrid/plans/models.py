@@ -65,22 +65,25 @@ def random_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = T
     return labelled
 
 
-def require_unique_fit(df: DataFrame, features: Sequence[str], label: str) -> bool:
-    """Check a least-squares fit with intercept is unique; False when the label is constant.
+def constant_label(df: DataFrame, label: str) -> bool:
+    """Whether all rows, one at least, have the same label."""
+    return (df.agg(F.stddev_pop(F.col(label).cast("double")).alias("sd")).first()["sd"] or 0.0) == 0.0
+
+
+def require_unique_fit(df: DataFrame, features: Sequence[str], label: str) -> None:
+    """Check that a least-squares fit with intercept is unique.
 
     Raises when the centred features are linearly dependent.  Only the k x k
     sums of products travel to the driver.
     """
     k = len(features)
     cols = [F.col(c).cast("double") for c in features]
-    aggs = [F.count(F.lit(1)).alias("n"), F.stddev_pop(F.col(label).cast("double")).alias("label_sd")]
+    aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
     row = df.agg(*aggs).first()
     if not row["n"]:
         raise ValueError("no training rows")
-    if (row["label_sd"] or 0.0) == 0.0:
-        return False
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
@@ -91,7 +94,6 @@ def require_unique_fit(df: DataFrame, features: Sequence[str], label: str) -> bo
     corr = cov / np.outer(scale, scale)
     if np.linalg.eigvalsh(corr).min() <= 1e-10:
         raise ValueError("the least-squares fit is not unique")
-    return True
 
 
 def linear_pipeline(features: Sequence[str], label: str) -> Pipeline:
@@ -238,10 +240,10 @@ def peak_usage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = traffic.peak_hour_label(stored_hourly_mart(spark, data_dir))
     train = hash_split(labelled, "call_start_hour").where(F.col("split") == "train")
-    if not require_unique_fit(train, PEAK_FEATURES, PEAK_LABEL):
+    if constant_label(train, PEAK_LABEL):
         constant = train.agg(F.first(PEAK_LABEL).cast("double").alias("intercept"))
         return constant.select("intercept", *[F.lit(0.0).alias(b) for b in ("b_hour", "b_calls", "b_duration")])
-    model = linear_pipeline(PEAK_FEATURES, PEAK_LABEL).fit(train)
+    model = fit_linear(train, PEAK_FEATURES, PEAK_LABEL)
     intercept, (b_hour, b_calls, b_duration) = linear_coefficients(model)
     return train.limit(1).select(
         F.lit(intercept).alias("intercept"),

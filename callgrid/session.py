@@ -29,11 +29,25 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def durable_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a job over one input location finds its state after a restart.
+
+    It lies in the configured shared folder itself: Spark gives every session a
+    checkpoint folder of its own below that, which a new session would not find.
+    """
+    own = work_root(spark)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or own
+    return f"{root.rstrip('/')}/callgrid/{job}/{_digest(source)}"
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input location.
+    """A folder for one job over one input location, the same throughout a session.
 
     Re-running the same job on the same input reuses the folder, so outputs are
     replaced and streaming checkpoints resume; another input gets another folder.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/callgrid/{job}/{digest}"
+    return f"{work_root(spark)}/callgrid/{job}/{_digest(source)}"
+
+
+def _digest(source: str) -> str:
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]

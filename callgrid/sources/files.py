@@ -33,9 +33,9 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "length")
+        .select("_metadata.file_path", "path", "length")
     )
-    return listing.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length")
+    return listing.select("file_path", "path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "length")
 
 
 def rows_per_file(spark: SparkSession, path: str) -> DataFrame:
@@ -43,12 +43,13 @@ def rows_per_file(spark: SparkSession, path: str) -> DataFrame:
     counted = (
         spark.read.option("recursiveFileLookup", "true")
         .parquet(path)
-        .select(F.col("_metadata.file_name").alias("file_name"))
-        .groupBy("file_name")
+        .select("_metadata.file_path")
+        .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    files = data_files(spark, path).select("file_name")
-    return files.join(counted, "file_name", "left").select(
+    # Folders of one dataset can repeat a file name, so files are told apart by their full path.
+    files = data_files(spark, path).select("file_path", "file_name")
+    return files.join(counted, "file_path", "left").select(
         "file_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T_types
 
 from callgrid import schemas
 from callgrid.functions import time as T
-from callgrid.session import job_folder
+from callgrid.session import durable_folder
 from callgrid.sources import tables
 from callgrid.streaming.keyed_log import KeyedVersionLog
 
@@ -50,17 +50,15 @@ USER_SCHEMA = T_types.StructType(
 )
 
 
-# Files per micro-batch: larger batches amortise the per-batch cost when catching up.
-FILES_PER_BATCH = 16
+def read_calls_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Calls files under ``folder`` (matching ``file_glob``) as a stream.
 
-
-def read_calls_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Calls files under ``folder`` (matching ``file_glob``) as a stream, a few files per micro-batch."""
+    All files that wait when a run starts form one micro-batch.  In smaller ones
+    the watermark would move on between files that were written side by side,
+    and drop rows of the later ones.
+    """
     return (
         spark.readStream.schema(schemas.CALLS)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(folder)
     )
@@ -103,7 +101,10 @@ def user_totals(calls: DataFrame) -> DataFrame:
 
 
 def run_to_table(result: DataFrame, table: KeyedVersionLog, checkpoint: str) -> None:
-    """Process everything available now into ``table``, checkpointing offsets and state."""
+    """Process everything available now into ``table``, checkpointing offsets and state.
+
+    Raises if rows came later than the watermark allows, since they are not counted.
+    """
     query = (
         result.writeStream.outputMode("update")
         .foreachBatch(table.write_batch)
@@ -112,6 +113,9 @@ def run_to_table(result: DataFrame, table: KeyedVersionLog, checkpoint: str) ->
         .start()
     )
     query.awaitTermination()
+    late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows arrived after their window had closed")
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -129,7 +133,7 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema) -> DataFrame:
-    folder = job_folder(spark, job, data_dir)
+    folder = durable_folder(spark, job, data_dir)
     table = KeyedVersionLog(f"{folder}/table", keys, schema)
     source, pattern = stream_source(spark, tables.table_path(data_dir, "calls"))
     stream = distinct_calls(read_calls_stream(spark, source, file_glob=pattern))

@@ -42,9 +42,16 @@ def test_peak_model_matches_least_squares(spark, sf001):
     assert np.allclose(got, expected, rtol=1e-5, atol=1e-8)
 
 
-def test_constant_label_gives_zero_coefficients(spark):
-    df = spark.createDataFrame([(h, 10 + h, 100 * h, 0) for h in range(6)], "a int, b bigint, c bigint, y int")
-    assert models.require_unique_fit(df, ["a", "b"], "y") is False
+def test_equal_labels_do_not_make_a_fit_unique(spark):
+    df = spark.createDataFrame([(h, 10 + h, 0) for h in range(6)], "a int, b bigint, y int")
+    assert models.constant_label(df, "y")
+    with pytest.raises(ValueError):
+        models.fit_linear(df, ["a", "b"], "y")
+
+
+def test_one_training_row_is_no_unique_fit(spark):
+    with pytest.raises(ValueError):
+        models.fit_linear(spark.createDataFrame([(1, 2)], "a int, y int"), ["a"], "y")
 
 
 def test_dependent_features_fail(spark):
