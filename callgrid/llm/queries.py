@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from labels of those not held out."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lexicon = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"), F.col("toxic"))
+    lexicon = toxicity.fit(docs, labels)
     return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -18,7 +18,7 @@ from zlib import crc32
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgrid.llm.bpe import LETTER, character_classes
@@ -188,16 +188,19 @@ def evidence(bad: int, good: int, totals: tuple[int, int]) -> float:
     return 2 * float(bad * np.log(bad / (both * share)) + (good * np.log(good / (both * (1 - share))) if good else 0.0))
 
 
-def fit(df: DataFrame, label: Column, per_class: int = 2000, text: str = "text") -> Lexicon:
+def fit(df: DataFrame, labels: DataFrame, per_class: int = 2000, key: str = "doc_id", text: str = "text") -> Lexicon:
     """Learn from a sample of about ``per_class`` whole texts with each label.
 
-    The sample is drawn by a hash of the text; rows with a null text or label
-    are left out.
+    ``labels`` has ``key`` and ``toxic`` (0 or 1).  The sample is drawn from it
+    by a hash of the key, never above eight times ``per_class`` rows, so only
+    those few keys are sent to the texts.  Null texts, keys and labels are left out.
     """
-    labelled = df.select(F.col(text).alias("text"), label.cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
+    labelled = labels.select(F.col(key).alias("key"), F.col("toxic").cast("int").alias("toxic")).where("key is not null and toxic in (0, 1)")
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     every = F.when(F.col("toxic") == 1, max(1, counts.get(1, 0) // per_class)).otherwise(max(1, counts.get(0, 0) // per_class))
-    rows = sorted(labelled.where(F.pmod(F.xxhash64("text"), every) == 0).limit(8 * per_class).collect())
+    drawn = labelled.where(F.pmod(F.xxhash64("key"), every) == 0).limit(8 * per_class)
+    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    rows = sorted(texts.join(F.broadcast(drawn), "key").select("text", "toxic").collect())
     return learn([r.text for r in rows], [r.toxic for r in rows])
 
 
