@@ -283,8 +283,8 @@ def _star_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def star_mart_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Talk time per user from the star tables' published mart."""
-    return _star_mart(spark, data_dir, "call_duration_per_user")
+    """Talk time per user from the star tables' published mart, without its row ids."""
+    return _star_mart(spark, data_dir, "call_duration_per_user").select("caller_user_name", "total_call_duration")
 
 
 def star_busiest_hour_mart(spark: SparkSession, data_dir: str) -> DataFrame:
