@@ -5,7 +5,9 @@ inverted lists; the size at which one gives way to the other is the cheapest by
 the data's own counts.  Only the rarest shingles of a set are used: two similar
 sets must share some of them.  The sets that meet in lists with the same first
 member form one group, in which overlaps are counted over the members' complete
-sets.  Groups above a fixed size are compared block by block.  Tasks return a
+sets.  Before those move, a bitmap of each set's parities rules out most sets that
+share little more than a list: bitmaps differ in no more bits than the sets do in
+members.  Groups above a fixed size are compared block by block.  Tasks return a
 spanning set of the links they find, never all pairs.
 """
 
@@ -64,8 +66,21 @@ def least_overlap(size, percent: int):
     return -(-percent * size // 100)
 
 
+def parity_bitmaps(size: np.ndarray, owner: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, which slots hold an odd number of its members, in 64-bit words, and the bitmaps' offsets.
+
+    A bitmap has a power of two of slots, no fewer than the set has members.  Its
+    halves, combined by exclusive or, are the set's bitmap of half as many slots.
+    """
+    length = np.int64(1) << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype(np.int64)
+    offsets = offsets_of(length)
+    slot = (offsets[owner] << 6) + (spread & (length[owner] * 64 - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(slot, minlength=offsets[-1] << 6).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view(np.uint64), offsets
+
+
 def set_summaries(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: set size, a digest of the set, its rarest shingles and the cost of scanning their lists."""
+    """Per text: set size, a digest and the parities of the set, its rarest shingles and the cost of scanning their lists."""
     levels = common_shingles(rows, words)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +91,7 @@ def set_summaries(rows: DataFrame, words: int, percent: int) -> DataFrame:
                 spread = mix(values)
                 sums = [offsets_of(v.view(np.int64)).view(np.uint64) for v in (spread, mix(spread + np.uint64(1)))]
                 digest = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
+                parities, places = parity_bitmaps(size, owner, spread)
                 rarest = np.where(size > 0, np.minimum(size, size - least_overlap(size, percent) + 2), 0)
                 found = take_ragged(values, bounds[:-1], rarest).view(np.int64)
                 posted = offsets_of(rarest)
@@ -85,13 +101,14 @@ def set_summaries(rows: DataFrame, words: int, percent: int) -> DataFrame:
                         batch.column("id").slice(row, count),
                         pa.array(size, pa.int64()),
                         pa.array([d.tobytes() for d in digest], pa.binary()),
+                        pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer((places * 8).astype(np.int32)), pa.py_buffer(parities)]),
                         pa.ListArray.from_arrays(pa.array(posted, pa.int32()), pa.array(found)),
                         pa.array(scans[posted[1:]] - scans[posted[:-1]]),
                     ],
-                    ["id", "size", "digest", "rarest", "scan_cost"],
+                    ["id", "size", "digest", "parities", "rarest", "scan_cost"],
                 )
 
-    return rows.mapInArrow(summarise, "id long, size long, digest binary, rarest array<long>, scan_cost long")
+    return rows.mapInArrow(summarise, "id long, size long, digest binary, parities binary, rarest array<long>, scan_cost long")
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -127,22 +144,31 @@ def meetings(met: DataFrame, percent: int) -> DataFrame:
     # threshold's part of their sizes.  So their margins add up to no less than 0.
     margin = F.col("reach") * (100 + percent) - F.col("size") * (2 * percent)
     lists = met.groupBy("shared").agg(
-        F.count(F.lit(1)).alias("sets"), F.min("id").alias("pivot"), F.sum("size").alias("sizes"), F.min("reach").alias("least_reach"), F.max(margin).alias("best")
+        F.count(F.lit(1)).alias("sets"),
+        F.min("id").alias("pivot"),
+        F.max("id").alias("other"),
+        F.sum("size").alias("sizes"),
+        F.min("reach").alias("least_reach"),
+        F.max(margin).alias("best"),
     )
-    lists = lists.where(f"sets > 2 or sets = 2 and least_reach * {100 + percent} >= sizes * {percent}").select("shared", "pivot", "best")
-    return met.join(lists, "shared").where(margin + F.col("best") >= 0)
+    useful = f"sets > 2 or sets = 2 and least_reach * {100 + percent} >= sizes * {percent}"
+    lists = stored(lists.where(useful).select("shared", "sets", "pivot", "other", "best"), "shared-lists")
+    # A list of two is complete as it is; only the few longer ones look up their members.
+    pairs = lists.where("sets = 2").select("pivot", F.explode(F.array("pivot", "other")).alias("id"))
+    longer = stored(lists.where("sets > 2").select("shared", "pivot", "best"), "longer-lists")
+    return pairs.unionByName(met.join(longer, "shared").where(margin + F.col("best") >= 0).select("pivot", "id")).distinct()
 
 
-def similar_sizes(met: DataFrame, percent: int) -> DataFrame:
+def similar_sizes(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The groups of sets that meet in lists with one pivot, split into bands of similar size.
 
     A set belongs to its own band and to the next, so sets similar enough share
     a band that is one's own.  Groups of one are left out.
     """
     own = F.floor(F.log("size") / float(1.001 * np.log(100 / percent)) if percent < 100 else F.col("size")).cast("int")
-    banded = met.groupBy("pivot", "id").agg(F.first("size").alias("size")).withColumn("own", own).select("pivot", "id", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+    banded = met.join(sizes, "id").withColumn("own", own).select("pivot", "id", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
     useful = banded.groupBy("pivot", "band").agg(F.count(F.lit(1)).alias("sets"), F.max(F.col("own") == F.col("band")).alias("at_home")).where("sets > 1 and at_home")
-    return banded.join(useful, ["pivot", "band"], "left_semi").select("pivot", "band", "id")
+    return banded.join(useful, ["pivot", "band"], "left_semi").select("pivot", "band", "id").distinct()
 
 
 def overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -172,19 +198,19 @@ def links_in_group(ids: np.ndarray, values: np.ndarray, offsets: np.ndarray, per
     return spanning(ids[left], ids[right]) if len(left) else (ids[:0], ids[:0])
 
 
-def possible_in_group(ids: np.ndarray, sizes: np.ndarray, values: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
-    """The sets that may be similar to another, judging by their rarest shingles.
-
-    Of two sets, take the one whose rarest shingles end first in the common
-    order: what both share is among those, or beyond them in that set.
-    """
-    both = overlaps(values, offsets)
-    taken = np.diff(offsets)
-    last = values[offsets[1:] - 1]
-    rest = np.where(last[:, None] <= last, (sizes - taken)[:, None], sizes - taken)
-    possible = (both + rest) * (100 + percent) >= percent * (sizes[:, None] + sizes)
-    np.fill_diagonal(possible, False)
-    return ids[possible.any(axis=1)]
+def possible_in_group(ids: np.ndarray, sizes: np.ndarray, parities: list[bytes], percent: int) -> np.ndarray:
+    """The sets that may be similar to another, judging by their parity bitmaps."""
+    length = min(len(p) for p in parities) // 8
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, length)) for p in parities])
+    possible = np.zeros(len(ids), bool)
+    for row in range(len(ids) - 1):
+        both = sizes[row] + sizes[row + 1 :]
+        apart = np.bitwise_count(bits[row] ^ bits[row + 1 :]).sum(axis=1, dtype=np.int64)
+        # Similar sets differ in at most (1 - threshold) / (1 + threshold) of their sizes' sum.
+        found = apart * (100 + percent) <= both * (100 - percent)
+        possible[row] |= found.any()
+        possible[row + 1 :] |= found
+    return ids[possible]
 
 
 def dealt_groups(members: DataFrame) -> DataFrame:
@@ -199,20 +225,19 @@ def dealt_groups(members: DataFrame) -> DataFrame:
     return members.join(blocks, ["pivot", "band"]).withColumn("own", own).select("id", "pivot", "band", parts.alias("part"))
 
 
-def find_links(rows: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def find_links(rows: DataFrame, sets: DataFrame, boundary: int, words: int, percent: int) -> DataFrame:
     """Links between different sets, enough to connect all that are similar."""
-    met = postings(sets, cheapest_boundary(sets), percent)
-    members = stored(similar_sizes(meetings(met, percent), percent), "set-groups")
+    met = postings(sets, boundary, percent)
+    sizes = sets.select("id", "size").distinct()
+    members = stored(similar_sizes(meetings(met, percent), sizes, percent), "set-groups")
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (pivot, band, _), columns in whole_groups(batches, "id", "size", "rarest"):
-            ids, sizes = (np.array(c, np.int64) for c in columns[:2])
-            values = np.concatenate(columns[2])
-            found = possible_in_group(ids, sizes, values, offsets_of(np.array([len(c) for c in columns[2]], np.int64)), percent)
+        for (pivot, band, _), (ids, sizes, parities) in whole_groups(batches, "id", "size", "parities"):
+            found = possible_in_group(np.array(ids, np.int64), np.array(sizes, np.int64), parities, percent)
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), pivot)), pa.array(np.full(len(found), band), pa.int32()), pa.array(found)], ["pivot", "band", "id"])
 
-    likely = stored(by_group(dealt_groups(members).join(sets.select("id", "size", "rarest"), "id")).mapInArrow(narrow, "pivot long, band int, id long"), "likely-groups").distinct()
+    likely = stored(by_group(dealt_groups(members).join(sets.select("id", "size", "parities"), "id")).mapInArrow(narrow, "pivot long, band int, id long"), "likely-groups").distinct()
     groups = dealt_groups(likely).groupBy("id").agg(F.collect_list(F.struct("pivot", "band", "part")).alias("groups"))
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +276,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tup
         for start in range(0, len(batch), 512):
             rows = batch.slice(start, 512)
             columns = [rows.column(n) for n in names]
-            values = [[v.values.to_numpy() for v in c] if pa.types.is_list(c.type) else c.to_pylist() for c in columns]
+            values = [c.to_pylist() for c in columns]
             groups = zip(*(rows.column(c).to_pylist() for c in ("pivot", "band", "part")), strict=True)
             for group, *row in zip(groups, *values, strict=True):
                 if key != group:
@@ -276,10 +301,11 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80, key: str = "
     sets = stored(set_summaries(rows, words, percent), "shingle-sets")
     some = sets.where("size > 0 and id is not null")
     equal = some.groupBy("size", "digest").agg(F.min("id").alias("same"))
+    copies = some.select("id", "size", "digest").join(equal, ["size", "digest"]).where("id != same").select("id", "size", "digest")
     # Different sets this small cannot reach the threshold.
     smallest = next(n for n in range(1, 102) if 100 * n >= percent * (n + 1)) if percent < 100 else 1 << 62
-    distinct = some.where(F.col("size") >= smallest).join(equal.select(F.col("same").alias("id")), "id", "left_semi")
-    links = stored(find_links(rows, distinct, words, percent), "set-links")
+    distinct = some.where(F.col("size") >= smallest).join(stored(copies, "equal-sets"), ["id", "size", "digest"], "left_anti")
+    links = stored(find_links(rows, distinct, cheapest_boundary(some), words, percent), "set-links")
     components = connected_components(equal.select(F.col("same").alias("id")), links).select(F.col("user_id").alias("same"), "component")
     classes = equal.join(components, "same").select("size", "digest", "component")
     return sets.join(classes, ["size", "digest"], "left").select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

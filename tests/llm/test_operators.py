@@ -100,6 +100,20 @@ def test_similar_texts_equal_brute_force(spark):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label[r.doc_id])
 
 
+def test_parity_bitmaps_never_rule_out_similar_sets():
+    draw, sets = np.random.default_rng(3), []
+    base = draw.integers(0, 1 << 63, 900).astype(np.uint64)
+    for changed in (0, 10, 60, 70, 400, 900):  # 70 of 900 is the most that a similar set can exchange
+        sets.append(np.concatenate([base[changed:], draw.integers(0, 1 << 63, changed).astype(np.uint64)]))
+    sets.append(np.concatenate([base, draw.integers(0, 1 << 63, 150).astype(np.uint64)]))  # its bitmap is twice as long
+    sizes = np.array([len(s) for s in sets])
+    bits, offsets = jaccard.parity_bitmaps(sizes, np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets))
+    parities = [bits[a:b].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
+    assert len({len(p) for p in parities}) == 2
+    found = set(jaccard.possible_in_group(np.arange(len(sets)), sizes, parities, 85).tolist())
+    assert found >= {0, 1, 2, 3, 6} and 5 not in found
+
+
 def test_secrets_are_found_and_blobs_scanned_once(spark, tmp_path):
     texts = ['password = "hunter22"', "AKIA" + "A1" * 8, "x " + "0a" * 12, "token: abc", None, 'é password = "hunter22"', 'password = "hunter22"']
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
