@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ class WordTokens:
         return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
 
+@lru_cache(maxsize=1)
+def word_tokens(model: str, run: str) -> WordTokens:
+    """A vocabulary's encoder, kept with the words it has met for later tasks of the same worker in one run."""
+    return WordTokens(model)
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit values."""
     ranks = ranks.astype("<u4")
@@ -111,7 +118,7 @@ def write_token_files(df: DataFrame, model: str, folder: str, end_id: int, key:
     ordered = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key", "text")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block, start = WordTokens(model), TaskContext.get().partitionId(), 0, 0
+        encoder, part, block, start = word_tokens(model, folder), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for row, end, data, offsets in byte_chunks(batch.column("text")):
                 ids, lengths = encoder.encode(data, offsets, end_id)
