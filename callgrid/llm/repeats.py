@@ -7,6 +7,10 @@ indexes them in batches: each batch gets a suffix array, is merge-scanned
 against the arrays of earlier batches for long matches, and arrays of equal size
 merge into the next larger one.  Suffixes are ordered by a fingerprint of their
 first ``length`` bytes, which puts equal passages side by side as spelling would.
+
+A header or licence text shared by many documents gives one key a stretch per
+document, more than a task can index.  The passages of such a key are dealt out
+and counted one by one instead.
 """
 
 from __future__ import annotations
@@ -15,13 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgrid.llm.storage import stored
 from callgrid.llm.text import byte_chunks, byte_column, offsets_of, running_hash, slice_hashes
 
 BATCH_BYTES = 1 << 21
+# Most uses of a key whose stretches one task indexes together.
+INDEXED_USES = 1000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,6 +77,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return row[start], start - offsets[row[start]], end - start, keys[start], slice_hashes(sums, start, end + length - 1), np.minimum(uses, 2)
 
 
+def passage_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of every passage of the stretches between ``offsets``, and the passages of each stretch."""
+    counts = np.diff(offsets) - length + 1
+    return np.repeat(offsets[:-1] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum()), counts
+
+
 class SuffixArrays:
     """Suffix arrays of geometrically growing sizes, and which suffixes have a match."""
 
@@ -122,8 +135,8 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
 
     runs = stored(rows.mapInArrow(cut, "id long, digest long, start long, passages long, key long, content long, uses long"), "text-stretches")
     distinct = runs.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "digest", "start", "passages")).alias("one"))
-    shared = runs.groupBy("key").agg(F.sum("uses").alias("uses")).where("uses > 1").select("key")
-    wanted = distinct.join(shared, "key").select("one.id", "one.digest", F.struct("one.start", "one.passages", "key", "content", "copies").alias("stretch"))
+    shared = runs.groupBy("key").agg(F.sum("uses").alias("uses")).where("uses > 1").select("key", (F.col("uses") > INDEXED_USES).alias("common"))
+    wanted = distinct.join(shared, "key").select("one.id", "one.digest", F.struct("one.start", "one.passages", "key", "content", "copies", "common").alias("stretch"))
     by_text = wanted.groupBy("id", "digest").agg(F.collect_list("stretch").alias("stretches"))  # no more than the text has
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,16 +146,18 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
                 found = batch.column("stretches")[row].values
                 starts, counts = found.field("start").to_numpy(), found.field("passages").to_numpy()
                 parts = [data[s : s + n + length - 1].tobytes() for s, n in zip(starts, counts, strict=True)]
-                yield pa.RecordBatch.from_arrays([found.field("key"), found.field("content"), found.field("copies"), pa.array(parts, pa.binary())], ["key", "content", "copies", "bytes"])
+                yield pa.RecordBatch.from_arrays([*(found.field(name) for name in ("key", "content", "copies", "common")), pa.array(parts, pa.binary())], ["key", "content", "copies", "common", "bytes"])
 
-    sent = rows.join(by_text, ["id", "digest"]).select("text", "stretches").mapInArrow(fetch, "key long, content long, copies long, bytes binary")
+    fetched = rows.join(by_text, ["id", "digest"]).select("text", "stretches").mapInArrow(fetch, "key long, content long, copies long, common boolean, bytes binary")
+    # Both ways of matching read this one shuffle, so each picks its rows itself: a filter would move below it.
+    sent = fetched.repartition("key", F.when(F.col("common"), F.col("content")))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, seen = SuffixArrays(), []
         for batch in batches:
+            batch = batch.filter(pc.invert(batch.column("common")))
             for row, end, data, offsets in byte_chunks(batch.column("bytes"), BATCH_BYTES):
-                counts = np.diff(offsets) - length + 1
-                starts = np.repeat(offsets[:-1] - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+                starts, counts = passage_starts(offsets, length)
                 repeated = np.repeat(batch.column("copies").slice(row, end - row).to_numpy() > 1, counts)
                 index.add(slice_hashes(running_hash(data), starts, starts + length), repeated)
                 seen.append((batch.column("key").slice(row, end - row), batch.column("content").slice(row, end - row), counts))
@@ -164,7 +179,23 @@ def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([key.take(at), content.take(at), pa.array(begin - shift), pa.array(stop - shift)], ["key", "content", "first", "last"])
             place = bounds[-1]
 
-    matches = sent.repartition("key").mapInArrow(match, "key long, content long, first long, last long")
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column("common"))
+            for row, end, data, offsets in byte_chunks(batch.column("bytes"), BATCH_BYTES >> 4):
+                starts, counts = passage_starts(offsets, length)
+                of = pa.array(np.repeat(np.arange(row, end), counts))
+                place = starts - np.repeat(offsets[:-1], counts)
+                prints = slice_hashes(running_hash(data), starts, starts + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*(batch.column(name).take(of) for name in ("key", "content", "copies")), pa.array(place), pa.array(prints)], ["key", "content", "copies", "place", "passage"])
+
+    single = sent.mapInArrow(deal, "key long, content long, copies long, place long, passage long")
+    again = single.groupBy("key", "passage").agg(F.sum("copies").alias("copies")).where("copies > 1").select("key", "passage")
+    # Neighbouring places differ from their rank by the same number.
+    rank = F.row_number().over(Window.partitionBy("key", "content").orderBy("place"))
+    dealt = single.join(again, ["key", "passage"], "left_semi").select("key", "content", "place", (F.col("place") - rank).alias("run"))
+    common = dealt.groupBy("key", "content", "run").agg(F.min("place").alias("first"), (F.max("place") + 1).alias("last")).drop("run")
+    matches = sent.mapInArrow(match, "key long, content long, first long, last long").unionByName(common)
     ranges = runs.join(matches, ["key", "content"]).select("id", "digest", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") - 1 + length).alias("end")).alias("range"))
     return ranges.groupBy("id", "digest").agg(F.collect_set("range").alias("ranges"))
 

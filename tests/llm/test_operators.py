@@ -138,6 +138,28 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (r.n_bytes, r.n_removed, bytes(r.kept)) == (len(data), len(gone), bytes(b for i, b in enumerate(data) if i not in gone))
 
 
+def test_a_header_of_many_texts_is_not_indexed_in_one_task(spark, monkeypatch):
+    class SmallIndex(repeats.SuffixArrays):
+        def add(self, prints, repeated):
+            super().add(prints, repeated)
+            if len(self.matched) > 8_000:
+                raise MemoryError("too many passages in one task")
+
+    monkeypatch.setattr(repeats, "SuffixArrays", SmallIndex)
+    monkeypatch.setattr(repeats, "INDEXED_USES", 20)
+    random = np.random.default_rng(2)
+    header = "".join(random.choice(list("abcdefgh "), 90))
+    own = ["".join(random.choice(list("ijklmnop"), 60)) for _ in range(800)]
+    texts = [t[:30] + header + t[30:] for t in own]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in repeats.remove_repeats(df, 40).collect()}
+    gone = {}
+    seen = Counter(t[i : i + 40] for t in texts for i in range(len(t) - 39))
+    for n, t in enumerate(texts):
+        gone[n] = {k for i in range(len(t) - 39) if seen[t[i : i + 40]] > 1 for k in range(i, i + 40)}
+    assert got == {n: (len(gone[n]), 1, "".join(c for i, c in enumerate(t) if i not in gone[n])) for n, t in enumerate(texts)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     points = np.repeat(random.normal(size=(30, 16)), 4, axis=0) + random.normal(size=(120, 16)) * 0.1
