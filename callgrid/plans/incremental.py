@@ -1,7 +1,7 @@
 """Curated calls tables maintained incrementally.
 
-``load_new_calls`` appends newly arrived calls in id order.  Every batch (an
-id range above the committed high-water mark) is written to its own folder,
+``load_new_calls`` appends the calls that the curated table lacks, whatever
+their id.  Every batch (a range of ids) is written to its own folder,
 overwriting it, and only then recorded in a commit log; readers load only
 committed batches.  A run stopped anywhere resumes from the last commit and
 rewrites at most the one uncommitted batch, so nothing is lost or doubled and
@@ -26,19 +26,19 @@ from callgrid.sources import tables
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
-        T.StructField("low_id", T.LongType(), False),
-        T.StructField("high_id", T.LongType(), False),
+        T.StructField("low_id", T.LongType(), True),
+        T.StructField("high_id", T.LongType(), True),
     ]
 )
 _CALL_COLUMNS = [f.name for f in schemas.CALLS.fields]
 
 
-def _commits(spark: SparkSession, target: str) -> list[tuple[int, int, int]]:
+def _commits(spark: SparkSession, target: str) -> list[int]:
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{target}/commits").collect()
     except AnalysisException:
         return []
-    return sorted((r["seq"], r["low_id"], r["high_id"]) for r in rows)
+    return sorted(r["seq"] for r in rows)
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame:
@@ -46,39 +46,49 @@ def read_curated(spark: SparkSession, target: str) -> DataFrame:
     committed = _commits(spark, target)
     if not committed:
         return spark.createDataFrame([], schemas.CALLS)
-    return spark.read.schema(schemas.CALLS).parquet(*[f"{target}/data/seq={seq}" for seq, _, _ in committed])
+    return spark.read.schema(schemas.CALLS).parquet(*[f"{target}/data/seq={seq}" for seq in committed])
+
+
+def _missing(source: DataFrame, curated: DataFrame) -> DataFrame:
+    """Source rows without an equal row in ``curated``; nulls equal nulls."""
+    same = [F.col(f"source.{c}").eqNullSafe(F.col(f"curated.{c}")) for c in _CALL_COLUMNS]
+    return source.select(*_CALL_COLUMNS).alias("source").join(curated.alias("curated"), same, "left_anti")
 
 
 def load_new_calls(
     source: DataFrame, target: str, batch_span: int | None = None, max_batches: int | None = None
 ) -> int:
-    """Append source calls above the committed high-water mark, one id range per batch.
+    """Append the source calls that the curated table lacks, one id range per batch.
+
+    Late calls count too: those with an id below loaded ones, or with the id of
+    a loaded call and other values.
 
     Each batch keeps one copy of exact repeats (rows sharing an id but
     differing elsewhere all stay) and is committed after its data is written.
-    ``batch_span`` bounds the ids per batch (all new ids by default);
+    ``batch_span`` bounds the ids per batch (all by default); calls without an
+    id then form a batch of their own.
     ``max_batches`` stops the run early, as an interrupted run would.
     Returns the number of batches committed by this run.
     """
     spark = source.sparkSession
     committed = _commits(spark, target)
-    high_water = committed[-1][2] if committed else None
-    next_seq = committed[-1][0] + 1 if committed else 0
-    fresh = source if high_water is None else source.where(F.col("id") > F.lit(high_water))
-    top = fresh.agg(F.max("id").alias("top"), F.min("id").alias("low")).first()
-    if top["top"] is None:
-        return 0
-    low, last = int(top["low"]), int(top["top"])
-    span = batch_span or (last - low + 1)
+    curated = read_curated(spark, target)
+    next_seq = committed[-1] + 1 if committed else 0
+    span = F.floor(F.col("id") / F.lit(batch_span)) if batch_span else F.lit(0)
+    ranges = _missing(source, curated).groupBy(span.alias("span")).agg(
+        F.min("id").alias("low"), F.max("id").alias("high")
+    )
     done = 0
-    while low <= last and (max_batches is None or done < max_batches):
-        high = min(last, low + span - 1)
-        batch = fresh.where(F.col("id").between(low, high)).select(*_CALL_COLUMNS).dropDuplicates()
+    for _, low, high in ranges.orderBy("span").collect()[:max_batches]:
+        within = F.col("id").between(low, high) if low is not None else F.lit(False)
+        if low is None or not batch_span:
+            within |= F.col("id").isNull()
+        batch = _missing(source.where(within), curated.where(within)).dropDuplicates()
         # Sorted by id inside its files, so id-range reads of the table skip row groups.
         batch.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{target}/data/seq={next_seq}")
         commit = spark.createDataFrame([(next_seq, low, high)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("overwrite").json(f"{target}/commits/seq={next_seq}")
-        next_seq, done, low = next_seq + 1, done + 1, high + 1
+        next_seq, done = next_seq + 1, done + 1
     return done
 
 

@@ -43,6 +43,17 @@ def test_new_arrivals_append_after_committed_rows(spark):
     assert _as_set(incremental.read_curated(spark, target)) == _as_set(grown)
 
 
+def test_late_calls_and_calls_sharing_a_loaded_id_are_appended(spark):
+    for span in (None, 3):
+        target = tempfile.mkdtemp(prefix="incremental-")
+        first = [_row(5), _row(8, None), _row(9)]
+        incremental.load_new_calls(_calls(spark, first), target, batch_span=span)
+        grown = _calls(spark, [*first, _row(9, caller=7), _row(2), _row(8, 1), _row(None), _row(None), _row(5)])
+        assert incremental.load_new_calls(grown, target, batch_span=span) > 0
+        assert _as_set(incremental.read_curated(spark, target)) == _as_set(grown.dropDuplicates())
+        assert incremental.load_new_calls(grown, target, batch_span=span) == 0
+
+
 def test_upsert_is_order_independent_and_idempotent(spark):
     first = [_row(1, 5), _row(2, 5), _row(3, None), _row(1_000_001, 5)]
     second = [_row(1, 9), _row(2, 5, caller=7), _row(3, 1), _row(4, 2)]
