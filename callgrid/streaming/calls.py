@@ -9,11 +9,14 @@ as a UTC instant (``event_time``); windows on it align to wall-clock hours.
 
 Each job writes update-mode results through ``foreachBatch`` into a
 :class:`~callgrid.streaming.keyed_log.KeyedVersionLog` and checkpoints its
-offsets and state, so a stopped run resumes where it left off.
+offsets and state, so a stopped run resumes where it left off.  A file stream
+never rereads a path, so a job starts a new count when a file it has read was
+replaced.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_types
@@ -48,6 +51,14 @@ USER_SCHEMA = T_types.StructType(
         T_types.StructField("seconds", T_types.LongType(), True),
     ]
 )
+_FILES_SCHEMA = T_types.StructType(
+    [
+        T_types.StructField("path", T_types.StringType(), True),
+        T_types.StructField("length", T_types.LongType(), True),
+        T_types.StructField("modificationTime", T_types.TimestampType(), True),
+        T_types.StructField("count_no", T_types.LongType(), True),
+    ]
+)
 
 
 def read_calls_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
@@ -132,12 +143,37 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
     return path, "*.parquet"
 
 
+def note_files(spark: SparkSession, folder: str, pattern: str, record: str) -> int:
+    """Add the stream's files to ``record``; return the number of the count that they belong to.
+
+    It is one higher than before if a noted file now has another length or
+    modification time.
+    """
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+    files = reader.load(folder).select("path", "length", "modificationTime")
+    try:
+        noted = spark.read.schema(_FILES_SCHEMA).parquet(record)
+        count_no = noted.agg(F.max("count_no")).first()[0] or 0
+    except AnalysisException:
+        noted, count_no = spark.createDataFrame([], _FILES_SCHEMA), 0
+    noted = noted.where(F.col("count_no") == count_no).drop("count_no")
+    new = files.subtract(noted)
+    if not new.join(noted, "path", "left_semi").isEmpty():
+        count_no, new = count_no + 1, files
+    if not new.isEmpty():
+        new.withColumn("count_no", F.lit(count_no).cast("bigint")).write.mode("append").parquet(record)
+    return count_no
+
+
 def _run(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema) -> DataFrame:
     folder = durable_folder(spark, job, data_dir)
-    table = KeyedVersionLog(f"{folder}/table", keys, schema)
     source, pattern = stream_source(spark, tables.table_path(data_dir, "calls"))
+    # Noted before they are read: a file replaced meanwhile then counts as changed in the next run.
+    state = f"{folder}/count={note_files(spark, source, pattern, f'{folder}/files')}"
+    table = KeyedVersionLog(f"{state}/table", keys, schema)
     stream = distinct_calls(read_calls_stream(spark, source, file_glob=pattern))
-    run_to_table(build(stream), table, f"{folder}/checkpoint")
+    run_to_table(build(stream), table, f"{state}/checkpoint")
+    note_files(spark, source, pattern, f"{folder}/files")  # those that came in between
     return table.current(spark)
 
 

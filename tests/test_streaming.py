@@ -4,6 +4,7 @@ The calls are made up for the test."""
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -125,3 +126,16 @@ def test_tower_windows_and_caller_totals_after_restart(spark):
     )
     assert sorted(map(tuple, towers.collect())) == sorted(map(tuple, expected_towers.collect()))
     assert sorted(map(tuple, callers.collect())) == sorted(map(tuple, expected_callers.collect()))
+
+
+def test_a_replaced_file_is_counted_anew_and_an_unchanged_one_once(spark):
+    root = tempfile.mkdtemp(prefix="replaced-")
+    base = dt.datetime(2026, 8, 1, 7, 0)
+    jobs = (sc.streaming_user_totals, 1), (sc.streaming_hourly_load, 1), (sc.streaming_tower_windows, 2)
+    for name, size in (("a", 2), ("b", 5), ("b", 5)):
+        if not os.path.isdir(os.path.join(root, name)):
+            _write(spark, root, name, [_row(i, base, 2) for i in range(size)])
+            part = next(f for f in os.listdir(os.path.join(root, name)) if f.endswith(".parquet"))
+            shutil.copyfile(os.path.join(root, name, part), os.path.join(root, "calls.parquet"))
+        for job, at in jobs:
+            assert [r[at] for r in job(spark, root).collect()] == [size]
