@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm import bpe, exact_dedup, jaccard, language, mixing, repeats, secrets, token_files, toxicity, vectors
+from callgrid.llm import bpe, centroids, exact_dedup, infilling, jaccard, language, mixing, perplexity, repeats, secrets, token_files, toxicity, vectors
 from callgrid.llm.storage import new_folder
 
 
@@ -80,3 +80,21 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     found = repeats.remove_repeats(documents(spark, folder), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, by a language model of those not held out for it."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(True))
+    subwords = perplexity.Subwords(vocabulary("word_bpe_49k.json"), end_id=49407)  # <|endoftext|>
+    found = perplexity.text_probabilities(documents(spark, folder), ~held, subwords)
+    return found.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored again."""
+    return infilling.restore(infilling.fill_in_middle(documents(spark, folder))).drop("restored")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means cluster of every embedding."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
