@@ -86,6 +86,12 @@ def split_at_first_space(text: Column | str) -> tuple[Column, Column]:
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock ``timestamp_ntz``, whatever the time zone."""
+    seconds = (_col(ts) - F.expr(_EPOCH_NTZ)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def wall_clock_instant(ts: Column | str) -> Column:
     """The ``timestamp`` instant whose UTC reading equals a wall-clock ``timestamp_ntz``.
 
@@ -93,8 +99,7 @@ def wall_clock_instant(ts: Column | str) -> Column:
     UTC makes the conversion independent of the session time zone, and event
     windows computed on it align to wall-clock hours and quarter hours.
     """
-    seconds = (_col(ts) - F.expr(_EPOCH_NTZ)).cast("interval second").cast("decimal(38,6)")
-    return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
+    return F.timestamp_micros(wall_clock_micros(ts))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:

@@ -21,6 +21,7 @@ MODULES = [
     "callgrid.streaming.calls",
     "callgrid.plans.incremental",
     "callgrid.plans.graph_jobs",
+    "callgrid.plans.subscriber_reports",
 ]
 
 
