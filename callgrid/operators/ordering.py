@@ -1,29 +1,25 @@
 """Global orderings: positions, ranks, dense ids and top-n lists.
 
-A window with an ``orderBy`` and no ``partitionBy`` sends every row to one
-task.  For inputs larger than ``rows_per_bucket`` the helpers here instead:
-
-1. sample the sort keys (a bounded sample, about ``SAMPLES_PER_BUCKET`` rows
-   per bucket) and pick bucket boundaries from it;
-2. give each row the bucket whose key range holds it, with an expression that
-   binary-searches the boundaries (equal keys always share a bucket);
-3. run the window per bucket, so buckets sort in parallel; and
-4. add the total weight of all earlier buckets, collected as one number per
-   bucket (at most ``MAX_BUCKETS`` numbers).
-
-Sort keys must be non-null.  The input is first checkpointed to the shared
-checkpoint folder, so the upstream plan (often a de-duplication of a whole
-feed) runs once however many passes follow, and executor loss cannot change
-the rows between passes.  Small inputs then take a single window directly.
-Callers whose input is small by construction (24 hours of a day, one row per
-date) pass ``bounded=True`` to skip the checkpoint and the count.
+A window with an ``orderBy`` and no ``partitionBy`` sends every row to one task.
+The helpers here instead:
+
+1. deal the rows into ranges of the sort key, in the number of partitions that the
+   session sets for shuffles (adaptive execution joins small ones), and store them
+   with their range's number;
+2. run the window within each range, so ranges sort in parallel; and
+3. add the total weight of all earlier ranges, one number for each.
+
+The same steps serve every size.  Sort keys must be non-null.  The input is first
+checkpointed to the shared checkpoint folder, so the upstream plan (often a
+de-duplication of a whole feed) runs once however many passes follow.  Callers
+whose input is small by construction (24 hours of a day, one row per date) pass
+``bounded=True`` for a single window.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +28,7 @@ from callgrid.session import work_root
 
 Order = Sequence[tuple[str, bool]]  # (column name, ascending)
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 512
-SAMPLES_PER_BUCKET = 32
-_SAMPLE_SEED = 20_240_531
-_BUCKET = "__bucket"
+_RANGE, _EARLIER = "__range", "__earlier"
 
 
 def sort_columns(order: Order) -> list[Column]:
@@ -44,57 +36,13 @@ def sort_columns(order: Order) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _literal(value) -> Column:
-    """A literal for a sampled key; date-times go through text so no time zone shifts them."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz" if value.tzinfo is None else "timestamp")
-    return F.lit(value)
-
-
-def _strictly_before(order: Order, bound: tuple) -> Column:
-    """True where ``bound`` comes strictly before the row's key in ``order``."""
-    cond: Column | None = None
-    for (name, asc), value in reversed(list(zip(order, bound))):
-        c, v = F.col(name), _literal(value)
-        after = (c > v) if asc else (c < v)
-        cond = after if cond is None else (after | ((c == v) & cond))
-    assert cond is not None
-    return cond
-
-
-def _bucket_of(order: Order, bounds: list[tuple]) -> Column:
-    """Number of boundaries strictly before the row's key (0..len(bounds))."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_strictly_before(order, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def _boundaries(df: DataFrame, order: Order, buckets: int, rows: int) -> list[tuple]:
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(rows, 1))
-    keys = [c for c, _ in order]
-    sample = [tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=_SAMPLE_SEED).orderBy(*sort_columns(order)).collect()]
-    bounds: list[tuple] = []
-    for i in range(1, buckets):
-        if not sample:
-            break
-        row = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not bounds or row != bounds[-1]:
-            bounds.append(row)
-    return bounds
-
-
 def ordered_prefix_sum(
     df: DataFrame,
     order: Order,
     out: str,
     weight: str | None = None,
     inclusive: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
     bounded: bool = False,
     stored: bool = False,
 ) -> DataFrame:
@@ -103,64 +51,59 @@ def ordered_prefix_sum(
 
     With unit weights and ``inclusive=True`` this is a 1-based row number.
     Rows with equal keys are ordered arbitrarily among themselves.
+    ``ranges`` fixes the number of key ranges, which otherwise follows the session.
     ``bounded=True`` promises the input has at most a few thousand rows;
     ``stored=True`` says it is a plain read of stored files, so it is not
     checkpointed again.
     """
+    spark = df.sparkSession
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     frame_end = Window.currentRow if inclusive else -1
     zero = F.lit(0).cast("bigint")
     if bounded:
-        rows, buckets = 0, 1
-    else:
-        if not stored:
-            work_root(df.sparkSession)
-            df = df.checkpoint(eager=True)
-        rows = df.count()
-        buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
-    if buckets == 1:
         win = Window.orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumn(out, F.coalesce(F.sum(w).over(win), zero))
-
-    bounds = _boundaries(df, order, buckets, rows)
-    tagged = df.withColumn(_BUCKET, _bucket_of(order, bounds))
-    sizes = {r[0]: r[1] for r in tagged.groupBy(_BUCKET).agg(F.sum(w)).collect()}
-    offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += sizes.get(b) or 0
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_BUCKET) + 1)
-    win = Window.partitionBy(_BUCKET).orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, frame_end)
-    return tagged.withColumn(out, offset + F.coalesce(F.sum(w).over(win), zero)).drop(_BUCKET)
+    work_root(spark)
+    if not stored:
+        df = df.checkpoint(eager=True)
+    keys = sort_columns(order)
+    dealt = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    dealt = dealt.withColumn(_RANGE, F.spark_partition_id()).checkpoint(eager=True)
+    sizes = sorted(dealt.groupBy(_RANGE).agg(F.sum(w)).collect())  # one number for each range
+    earlier = accumulate((n for _, n in sizes), initial=0)
+    offsets = spark.createDataFrame([(r, before) for (r, _), before in zip(sizes, earlier)], f"{_RANGE} int, {_EARLIER} bigint")
+    win = Window.partitionBy(_RANGE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, frame_end)
+    placed = dealt.withColumn(out, F.coalesce(F.sum(w).over(win), zero)).join(F.broadcast(offsets), _RANGE)
+    return placed.withColumn(out, F.col(out) + F.col(_EARLIER)).drop(_RANGE, _EARLIER)
 
 
 def row_positions(
     df: DataFrame,
     order: Order,
     out: str = "position",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
     bounded: bool = False,
 ) -> DataFrame:
     """Number rows 1..n in the global ``order`` (ties in arbitrary order)."""
-    return ordered_prefix_sum(df, order, out, rows_per_bucket=rows_per_bucket, bounded=bounded)
+    return ordered_prefix_sum(df, order, out, ranges=ranges, bounded=bounded)
 
 
 def dense_ids(
     df: DataFrame,
     keys: Sequence[str],
     out: str = "id",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
     bounded: bool = False,
 ) -> DataFrame:
     """Give each row of ``df`` (distinct on ``keys``) an id 1, 2, ... in ascending key order."""
-    return ordered_prefix_sum(df, [(k, True) for k in keys], out, rows_per_bucket=rows_per_bucket, bounded=bounded)
+    return ordered_prefix_sum(df, [(k, True) for k in keys], out, ranges=ranges, bounded=bounded)
 
 
 def rank_descending(
     df: DataFrame,
     value: str,
     out: str = "rank",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
     stored: bool = False,
 ) -> DataFrame:
     """Add ``out`` = 1 + the number of rows with a strictly greater ``value``.
@@ -176,7 +119,7 @@ def rank_descending(
         df = df.checkpoint(eager=True)
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     greater = ordered_prefix_sum(
-        counts, [(value, False)], "__greater", weight="__n", inclusive=False, rows_per_bucket=rows_per_bucket
+        counts, [(value, False)], "__greater", weight="__n", inclusive=False, ranges=ranges
     )
     ranks = greater.select(value, (F.col("__greater") + 1).alias(out))
     # Left join: a row whose value is null keeps its place with a null rank.

@@ -1,4 +1,4 @@
-"""Global positions and ranks match a brute-force ordering, whatever the bucketing.
+"""Global positions and ranks match a brute-force ordering, whatever the number of key ranges.
 
 Names and totals are made up for the test."""
 
@@ -19,21 +19,21 @@ def _rows(n: int = 400, seed: int = 3):
     return rows
 
 
-@pytest.mark.parametrize("per_bucket", [7, 50, 10**6])
-def test_row_positions_match_sorted_order(spark, per_bucket):
+@pytest.mark.parametrize("ranges", [60, 8, 1, None])
+def test_row_positions_match_sorted_order(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "name string, total bigint")
-    out = row_positions(df, [("total", False), ("name", True)], rows_per_bucket=per_bucket).collect()
+    out = row_positions(df, [("total", False), ("name", True)], ranges=ranges).collect()
     got = {r["name"]: r["position"] for r in out}
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {name: i + 1 for i, (name, _) in enumerate(expected)}
 
 
-@pytest.mark.parametrize("per_bucket", [5, 10**6])
-def test_rank_counts_strictly_greater(spark, per_bucket):
+@pytest.mark.parametrize("ranges", [40, 1, None])
+def test_rank_counts_strictly_greater(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "name string, total bigint")
-    out = rank_descending(df, "total", rows_per_bucket=per_bucket).collect()
+    out = rank_descending(df, "total", ranges=ranges).collect()
     got = {r["name"]: r["rank"] for r in out}
     expected = {name: 1 + sum(1 for _, t in rows if t > total) for name, total in rows}
     assert got == expected
@@ -42,7 +42,7 @@ def test_rank_counts_strictly_greater(spark, per_bucket):
 def test_dense_ids_follow_code_point_order(spark):
     names = ["b", "a", "B", " a", "ä", "ä", "zz", "Ω"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
-    out = {r["name"]: r["id"] for r in dense_ids(df, ["name"], rows_per_bucket=2).collect()}
+    out = {r["name"]: r["id"] for r in dense_ids(df, ["name"], ranges=4).collect()}
     assert out == {n: i + 1 for i, n in enumerate(sorted(names))}
 
 
@@ -67,7 +67,13 @@ def test_positions_over_wall_clock_times_in_any_zone(spark):
     try:
         times = [dt.datetime(2024, 3, 10, 2, m) for m in range(0, 60, 3)] + [dt.datetime(2024, 3, 10, 1, 59)]
         df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
-        got = {r["t"]: r["position"] for r in row_positions(df, [("t", True)], rows_per_bucket=4).collect()}
+        got = {r["t"]: r["position"] for r in row_positions(df, [("t", True)], ranges=5).collect()}
         assert got == {t: i + 1 for i, t in enumerate(sorted(times))}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_positions_of_no_rows(spark):
+    none = spark.createDataFrame([], "name string, total bigint")
+    assert row_positions(none, [("name", True)]).collect() == []
+    assert rank_descending(none, "total").collect() == []

@@ -44,10 +44,10 @@ def test_no_python_evaluation(spark, sf0001, job):
         assert node not in text
 
 
-def test_bucketed_ordering_has_no_single_partition_window(spark, sf001):
+def test_ordering_has_no_single_partition_window(spark, sf001):
     totals = users.per_user_totals(record_reports.usable(spark, sf001))
-    numbered = row_positions(totals, [("total_call_duration", False), ("caller_user_name", True)], rows_per_bucket=100)
-    ranked = rank_descending(totals, "total_call_duration", rows_per_bucket=20)
+    numbered = row_positions(totals, [("total_call_duration", False), ("caller_user_name", True)], ranges=6)
+    ranked = rank_descending(totals, "total_call_duration", ranges=6)
     for df in (numbered, ranked):
         assert "SinglePartition" not in plan_text(df)
 
