@@ -14,14 +14,13 @@ blocks of ids; a merge rewrites only the blocks it touches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callgrid import schemas
 from callgrid.session import durable_folder, work_root
-from callgrid.sources import tables
+from callgrid.sources import files, tables
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -34,11 +33,8 @@ _CALL_COLUMNS = [f.name for f in schemas.CALLS.fields]
 
 
 def _commits(spark: SparkSession, target: str) -> list[int]:
-    try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{target}/commits").collect()
-    except AnalysisException:
-        return []
-    return sorted(r["seq"] for r in rows)
+    log = files.read_if_present(lambda: spark.read.schema(_COMMIT_SCHEMA).option("mode", "FAILFAST").json(f"{target}/commits"))
+    return sorted(r["seq"] for r in log.collect()) if log is not None else []
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame:
@@ -139,10 +135,7 @@ def upsert_calls(incoming: DataFrame, target: str, id_block: int = DEFAULT_ID_BL
     spark = incoming.sparkSession
     block = F.floor(F.col("id") / F.lit(id_block)).cast("bigint").alias("id_block")
     fresh = pick_latest_versions(incoming.where(F.col("id").isNotNull())).select("*", block)
-    try:
-        existing = spark.read.schema(KEYED_TABLE).parquet(target)
-    except AnalysisException:
-        existing = None
+    existing = files.read_if_present(lambda: spark.read.schema(KEYED_TABLE).parquet(target))
     if existing is None:
         merged = fresh
     else:

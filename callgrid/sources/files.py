@@ -8,6 +8,9 @@ starting with ``_`` or ``.``) are never listed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,20 @@ def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its location does not exist yet.
+
+    Any other fault is raised: data that cannot be read must not pass for data
+    that was never written.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, replacing whatever the location held before."""
     writer = df.write.mode("overwrite")

@@ -11,12 +11,13 @@ Each job writes update-mode results through ``foreachBatch`` into a
 :class:`~callgrid.streaming.keyed_log.KeyedVersionLog` and checkpoints its
 offsets and state, so a stopped run resumes where it left off.  A file stream
 never rereads a path, so a job starts a new count when a file it has read was
-replaced.
+replaced, and when rows came too late for the windows that it has closed.
+Totals per caller have no windows to close: they accept rows however late, and
+keep one state entry for each distinct call.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_types
@@ -25,6 +26,7 @@ from callgrid import schemas
 from callgrid.functions import time as T
 from callgrid.session import durable_folder
 from callgrid.sources import tables
+from callgrid.sources.files import read_if_present
 from callgrid.streaming.keyed_log import KeyedVersionLog
 
 LATENESS = "21 days"
@@ -75,10 +77,13 @@ def read_calls_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     )
 
 
-def distinct_calls(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Exact re-deliveries dropped; state per row is released once the watermark passes it."""
+def distinct_calls(stream: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
+    """Exact re-deliveries dropped; state per row is released once the watermark passes it.
+
+    Without ``lateness`` there is no watermark and no row is ever too late.
+    """
     timed = stream.withColumn("event_time", T.wall_clock_instant("call_start_date_time"))
-    return timed.withWatermark("event_time", lateness).dropDuplicates()
+    return (timed.withWatermark("event_time", lateness) if lateness else timed).dropDuplicates()
 
 
 def _seconds() -> F.Column:
@@ -111,10 +116,10 @@ def user_totals(calls: DataFrame) -> DataFrame:
     )
 
 
-def run_to_table(result: DataFrame, table: KeyedVersionLog, checkpoint: str) -> None:
+def run_to_table(result: DataFrame, table: KeyedVersionLog, checkpoint: str) -> int:
     """Process everything available now into ``table``, checkpointing offsets and state.
 
-    Raises if rows came later than the watermark allows, since they are not counted.
+    Returns how many rows came later than the watermark allows, and so do not count.
     """
     query = (
         result.writeStream.outputMode("update")
@@ -124,9 +129,7 @@ def run_to_table(result: DataFrame, table: KeyedVersionLog, checkpoint: str) ->
         .start()
     )
     query.awaitTermination()
-    late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
-    if late:
-        raise RuntimeError(f"{late} rows arrived after their window had closed")
+    return sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -143,36 +146,39 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
     return path, "*.parquet"
 
 
-def note_files(spark: SparkSession, folder: str, pattern: str, record: str) -> int:
+def note_files(spark: SparkSession, folder: str, pattern: str, record: str, anew: bool = False) -> int:
     """Add the stream's files to ``record``; return the number of the count that they belong to.
 
     It is one higher than before if a noted file now has another length or
-    modification time.
+    modification time, or if ``anew`` asks for a new count.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
     files = reader.load(folder).select("path", "length", "modificationTime")
-    try:
-        noted = spark.read.schema(_FILES_SCHEMA).parquet(record)
-        count_no = noted.agg(F.max("count_no")).first()[0] or 0
-    except AnalysisException:
-        noted, count_no = spark.createDataFrame([], _FILES_SCHEMA), 0
+    noted = read_if_present(lambda: spark.read.schema(_FILES_SCHEMA).parquet(record))
+    if noted is None:
+        noted = spark.createDataFrame([], _FILES_SCHEMA)
+    count_no = noted.agg(F.max("count_no")).first()[0] or 0
     noted = noted.where(F.col("count_no") == count_no).drop("count_no")
     new = files.subtract(noted)
-    if not new.join(noted, "path", "left_semi").isEmpty():
+    if anew or not new.join(noted, "path", "left_semi").isEmpty():
         count_no, new = count_no + 1, files
     if not new.isEmpty():
         new.withColumn("count_no", F.lit(count_no).cast("bigint")).write.mode("append").parquet(record)
     return count_no
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, job: str, build, keys: list[str], schema, lateness: str | None = LATENESS) -> DataFrame:
     folder = durable_folder(spark, job, data_dir)
     source, pattern = stream_source(spark, tables.table_path(data_dir, "calls"))
-    # Noted before they are read: a file replaced meanwhile then counts as changed in the next run.
-    state = f"{folder}/count={note_files(spark, source, pattern, f'{folder}/files')}"
-    table = KeyedVersionLog(f"{state}/table", keys, schema)
-    stream = distinct_calls(read_calls_stream(spark, source, file_glob=pattern))
-    run_to_table(build(stream), table, f"{state}/checkpoint")
+    late = 0
+    while True:
+        # Noted before they are read: a file replaced meanwhile then counts as changed in the next run.
+        state = f"{folder}/count={note_files(spark, source, pattern, f'{folder}/files', anew=late > 0)}"
+        table = KeyedVersionLog(f"{state}/table", keys, schema)
+        stream = distinct_calls(read_calls_stream(spark, source, file_glob=pattern), lateness)
+        late = run_to_table(build(stream), table, f"{state}/checkpoint")
+        if not late:  # a new count reads all files in one batch, before any window closes
+            break
     note_files(spark, source, pattern, f"{folder}/files")  # those that came in between
     return table.current(spark)
 
@@ -191,7 +197,7 @@ def streaming_tower_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running call counts and talk time per caller id, upserted as calls stream in."""
-    return _run(spark, data_dir, "streaming_user_totals", user_totals, ["caller_user_id"], USER_SCHEMA)
+    return _run(spark, data_dir, "streaming_user_totals", user_totals, ["caller_user_id"], USER_SCHEMA, lateness=None)
 
 
 _DISTINCT_CALLS = "(SELECT DISTINCT * FROM calls)"

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callgrid.sources.files import read_if_present
+
 
 class KeyedVersionLog:
     def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
@@ -37,9 +38,8 @@ class KeyedVersionLog:
     def current(self, spark: SparkSession) -> DataFrame:
         """The table now: for each key, the values of its latest batch."""
         stored_schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-        try:
-            log = spark.read.schema(stored_schema).parquet(self.path)
-        except AnalysisException:
+        log = read_if_present(lambda: spark.read.schema(stored_schema).parquet(self.path))
+        if log is None:
             return spark.createDataFrame([], self.schema)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))

@@ -4,6 +4,9 @@ The calls are made up for the test."""
 
 import datetime as dt
 import tempfile
+from pathlib import Path
+
+import pytest
 
 from callgrid import schemas
 from callgrid.plans import incremental
@@ -81,3 +84,14 @@ def test_upsert_of_nothing_gives_an_empty_table(spark):
     assert incremental.read_keyed_calls(spark, target).count() == 0
     incremental.upsert_calls(_calls(spark, [_row(3)]), target)
     assert _as_set(incremental.read_keyed_calls(spark, target)) == [_row(3)]
+
+
+def test_a_damaged_commit_log_stops_the_load(spark):
+    target = tempfile.mkdtemp(prefix="incremental-")
+    incremental.load_new_calls(_calls(spark, [_row(1)]), target)
+    part = next(Path(target, "commits").glob("*/part*"))
+    part.with_name("." + part.name + ".crc").unlink(missing_ok=True)
+    part.write_text("{ damaged for the test")
+    with pytest.raises(Exception, match="FAILFAST|MALFORMED"):
+        incremental.load_new_calls(_calls(spark, [_row(1), _row(2)]), target)
+    assert len(list(Path(target, "data").iterdir())) == 1

@@ -139,3 +139,19 @@ def test_a_replaced_file_is_counted_anew_and_an_unchanged_one_once(spark):
             shutil.copyfile(os.path.join(root, name, part), os.path.join(root, "calls.parquet"))
         for job, at in jobs:
             assert [r[at] for r in job(spark, root).collect()] == [size]
+
+
+def test_calls_later_than_any_window_still_count(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    source = os.path.join(root, "calls.parquet")
+    os.makedirs(source)
+    base = dt.datetime(2026, 9, 1, 7, 0)
+    arrivals = [_row(1, base + dt.timedelta(days=40), 2)], [_row(2, base + dt.timedelta(days=41), 2)], [_row(3, base + dt.timedelta(days=11), 3), _row(1, base + dt.timedelta(days=40), 2)]
+    for n, rows in enumerate(arrivals, 1):
+        _write(spark, root, f"part{n}", rows)
+        part = next(f for f in os.listdir(os.path.join(root, f"part{n}")) if f.endswith(".parquet"))
+        os.replace(os.path.join(root, f"part{n}", part), os.path.join(source, f"{n}.parquet"))
+        for _ in range(2):
+            assert [r.calls for r in sc.streaming_user_totals(spark, root).collect()] == [n]
+            for job in (sc.streaming_hourly_load, sc.streaming_tower_windows):
+                assert [r.calls for r in job(spark, root).collect()] == [1] * n
