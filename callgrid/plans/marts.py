@@ -3,18 +3,19 @@
 A publish run cleans its input once and writes ``processed_data`` first;
 every other mart is derived from that stored copy, not from the raw input,
 so the cleaning (a full de-duplication) runs once, nothing is cached in
-executor memory, and a lost executor only re-reads stored files.  Each mart
-replaces the previous run's output at the same location.  Any error fails
+executor memory, and a lost executor only re-reads stored files.  Each run
+publishes to a folder of its own, which readers see once it is whole.  Any error fails
 the run.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -204,14 +205,70 @@ def inspect_marts(spark: SparkSession, root: str, preview: int = 10) -> DataFram
 # ---------------------------------------------------------------- jobs
 
 
+_RELEASE = "number bigint, root string, source bigint"
+
+
+def release(spark: SparkSession, base: str, source: int, publish: Callable[[str], dict[str, StructType]]) -> tuple[str, dict[str, StructType]]:
+    """Publish marts to a folder of their own and then note them as the latest release under ``base``.
+
+    Readers keep the last release until the new one is whole.  ``source`` is the
+    state of the tables before they are read.  Assumes a single writer.
+    """
+    root = f"{base}/{uuid.uuid4().hex}"
+    written = publish(root)
+    last = latest_release(spark, base)
+    note = [(last.number + 1 if last else 0, root, source)]
+    spark.createDataFrame(note, _RELEASE).coalesce(1).write.mode("append").parquet(f"{base}/releases")
+    return root, written
+
+
+def latest_release(spark: SparkSession, base: str) -> Row | None:
+    """Number, folder and source state of the latest complete release, if there is one."""
+    noted = files.read_if_present(lambda: spark.read.schema(_RELEASE).parquet(f"{base}/releases"))
+    return noted.orderBy(F.desc("number")).first() if noted is not None else None
+
+
 def record_marts_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the marts published from the geo feed of ``data_dir``."""
-    return job_folder(spark, "record_marts", data_dir)
+    """Folder of the marts last published from the geo feed of ``data_dir``."""
+    return _latest_root(spark, job_folder(spark, "record_marts", data_dir))
 
 
 def star_marts_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the marts published from the star tables of ``data_dir``."""
-    return job_folder(spark, "star_marts", data_dir)
+    """Folder of the marts last published from the star tables of ``data_dir``."""
+    return _latest_root(spark, job_folder(spark, "star_marts", data_dir))
+
+
+def _latest_root(spark: SparkSession, base: str) -> str:
+    last = latest_release(spark, base)
+    if last is None:
+        raise ValueError(f"no marts have been published under {base}")
+    return last.root
+
+
+def _state(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> int:
+    return files.stored_state(spark, [tables.table_path(data_dir, name) for name in names])
+
+
+_RECORD_SOURCES, _STAR_SOURCES = ("call_records",), ("calls", "users", "cell_towers")
+
+
+def _release_record_marts(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, StructType]]:
+    base, source = job_folder(spark, "record_marts", data_dir), _state(spark, data_dir, _RECORD_SOURCES)
+    return release(spark, base, source, lambda root: publish_record_marts(tables.call_records(spark, data_dir), root))
+
+
+def _release_star_marts(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, StructType]]:
+    base, source = job_folder(spark, "star_marts", data_dir), _state(spark, data_dir, _STAR_SOURCES)
+    stars = tables.calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
+    return release(spark, base, source, lambda root: publish_star_marts(*stars, root))
+
+
+def _current_root(spark: SparkSession, data_dir: str, job: str, sources: tuple[str, ...], publish: Callable) -> str:
+    """The latest release, published anew only if the tables have changed since."""
+    last = latest_release(spark, job_folder(spark, job, data_dir))
+    if last and last.source == _state(spark, data_dir, sources):
+        return last.root
+    return publish(spark, data_dir)[0]
 
 
 _RANKED_TOTALS = f"(SELECT *, rank() OVER (ORDER BY total_call_duration DESC) AS rank FROM ({rr.USER_TOTALS_SQL}) t)"
@@ -227,9 +284,7 @@ UNION ALL SELECT 'call_data_by_tower', CAST(count(DISTINCT caller_tower_name) AS
 
 def publish_marts_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the geo feed once, publish its six marts, and report each mart's rows."""
-    root = record_marts_root(spark, data_dir)
-    written = publish_record_marts(tables.call_records(spark, data_dir), root)
-    return mart_row_counts(spark, root, written)
+    return mart_row_counts(spark, *_release_record_marts(spark, data_dir))
 
 
 _STAR_USABLE = f"(SELECT * FROM ({sr.CLEAN_DETAILS_SQL}) d WHERE call_duration >= 0)"
@@ -247,18 +302,12 @@ UNION ALL SELECT 'call_data_by_tower', CAST(count(DISTINCT caller_tower_name) AS
 
 def publish_marts_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the star tables, derive durations, clean once, publish six marts, report their rows."""
-    root = star_marts_root(spark, data_dir)
-    written = publish_star_marts(
-        tables.calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir), root
-    )
-    return mart_row_counts(spark, root, written)
+    return mart_row_counts(spark, *_release_star_marts(spark, data_dir))
 
 
 def _published_record_marts(spark: SparkSession, data_dir: str) -> str:
-    """The record marts' root, with the marts published from the feed as it now stands."""
-    root = record_marts_root(spark, data_dir)
-    publish_record_marts(tables.call_records(spark, data_dir), root)
-    return root
+    """Root of the marts published from the geo feed as it now stands."""
+    return _current_root(spark, data_dir, "record_marts", _RECORD_SOURCES, _release_record_marts)
 
 
 MART_REPORT_SQL = rr.HOURLY_MART_SQL
@@ -278,8 +327,7 @@ FROM ({sr.CLEAN_DETAILS_SQL}) c GROUP BY 1
 
 def _star_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A mart published from the star tables as they now stand."""
-    publish_marts_from_star(spark, data_dir)
-    return load_mart(spark, star_marts_root(spark, data_dir), name)
+    return load_mart(spark, _current_root(spark, data_dir, "star_marts", _STAR_SOURCES, _release_star_marts), name)
 
 
 def star_mart_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +353,7 @@ FROM ({rr.CLEAN_RECORDS_SQL}) c
 
 def processed_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, hour-enriched geo records, written as the ``processed_data`` mart and read back."""
-    path = f"{record_marts_root(spark, data_dir)}/processed_data"
+    path = f"{job_folder(spark, 'processed_call_records', data_dir)}/processed_data"
     files.parquet_sink(traffic.with_call_hours(cleaning.clean_records(tables.call_records(spark, data_dir))), path)
     return spark.read.parquet(path)
 

@@ -68,11 +68,14 @@ CREATE_STAR_TABLES_SQL = "SELECT * FROM (VALUES " + ", ".join(
 
 
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the typed star tables if absent, fill newly created ones, and list their columns."""
+    """Create the typed star tables if absent, fill those without rows, and list their columns.
+
+    A run that was stopped after creating a table is so completed by the next.
+    """
     database, location = database_for(spark, "create_star_tables", data_dir)
-    created = ensure_star_tables(spark, database, location)
+    ensure_star_tables(spark, database, location)
     for name in STAR_TABLES:
-        if created[name]:
+        if spark.table(f"{database}.{name}").isEmpty():
             _typed(tables.read_table(spark, data_dir, name), name).write.insertInto(f"{database}.{name}")
     return table_columns(spark, database)
 
@@ -96,7 +99,8 @@ def check_calls(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFr
         ("caller_tower_id", towers),
         ("callee_tower_id", towers),
     ):
-        keys = parent.select(F.col("id").alias(column)).distinct().withColumn(f"__ok_{column}", F.lit(True))
+        # Parent ids are unique; a distinct() here would keep adaptive execution from splitting a busy caller.
+        keys = parent.select(F.col("id").alias(column), F.lit(True).alias(f"__ok_{column}"))
         flagged = flagged.join(keys, column, "left")
     flagged = flagged.join(one_version, "id", "left")
     any_null = F.lit(False)

@@ -43,6 +43,12 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def stored_state(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes when a data file under ``paths`` is added, removed or replaced."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per Parquet data file under ``path``: path, file_name, length."""
     listing = (

@@ -1,5 +1,9 @@
 """Published marts, their inspection, and the typed star tables."""
 
+import shutil
+import tempfile
+from pathlib import Path
+
 import pytest
 
 from callgrid.plans import marts, star_tables
@@ -24,6 +28,27 @@ def test_unknown_mart_is_an_error(spark, sf0001):
         marts.load_mart(spark, marts.record_marts_root(spark, sf0001), "no_such_mart")
 
 
+def test_marts_are_published_anew_only_after_the_feed_changed(spark, odd, sf0001):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    feed = Path(folder, "call_records.parquet")
+    shutil.copyfile(Path(odd, "call_records.parquet"), feed)
+    first = sorted(map(tuple, marts.mart_report(spark, folder).collect()))
+    root = marts.record_marts_root(spark, folder)
+    assert sorted(map(tuple, marts.mart_report(spark, folder).collect())) == first
+    assert marts.record_marts_root(spark, folder) == root
+    shutil.copyfile(Path(sf0001, "call_records.parquet"), feed)
+    assert sorted(map(tuple, marts.mart_report(spark, folder).collect())) != first
+    assert sorted(map(tuple, marts.load_mart(spark, root, "busiest_hour").collect())) == first  # old readers are undisturbed
+
+
+def test_a_failed_publication_leaves_the_last_one_in_place(spark):
+    base = tempfile.mkdtemp(prefix="marts-")
+    root, _ = marts.release(spark, base, 1, lambda root: {})
+    with pytest.raises(ZeroDivisionError):
+        marts.release(spark, base, 2, lambda root: {"half": 1 // 0})
+    assert (marts.latest_release(spark, base).root, marts.latest_release(spark, base).source) == (root, 1)
+
+
 def test_load_twice_leaves_tables_unchanged(spark, sf0001):
     first = sorted(tuple(r) for r in star_tables.load_star_tables(spark, sf0001).collect())
     again = sorted(tuple(r) for r in star_tables.load_star_tables(spark, sf0001).collect())
@@ -38,6 +63,14 @@ def test_create_never_replaces(spark, sf0001):
     assert spark.table(f"{database}.calls").count() == before
 
 
+def test_a_table_left_empty_by_a_stopped_run_is_filled_by_the_next(spark, odd):
+    database, location = star_tables.database_for(spark, "create_star_tables", odd)
+    star_tables.ensure_star_tables(spark, database, location)
+    star_tables.create_star_tables(spark, odd)
+    for name in star_tables.STAR_TABLES:
+        assert spark.table(f"{database}.{name}").count() == spark.read.parquet(f"{odd}/{name}.parquet").count()
+
+
 def test_table_size_is_the_data_file_bytes(spark, sf001):
     import os
 
