@@ -67,8 +67,8 @@ CSV_SCAN_SQL = "SELECT * FROM flat_call_records"
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat feed written as CSV with a header, then read back under the fixed all-text schema."""
     path = f"{job_folder(spark, 'csv_scan', data_dir)}/flat_call_records_csv"
-    csv.write_csv(_flat(spark, data_dir), path)
-    return csv.read_csv(spark, path, schemas.FLAT_CALL_RECORDS)
+    line_breaks = csv.write_csv(_flat(spark, data_dir), path)
+    return csv.read_csv(spark, path, schemas.FLAT_CALL_RECORDS, line_breaks)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -196,11 +196,12 @@ EXPORT_COLUMNS = [
 ]
 
 
-def write_call_details_csv(details: DataFrame, path: str) -> None:
+def write_call_details_csv(details: DataFrame, path: str) -> bool:
     """Write the call view as CSV with a header, lines in call-id order across files.
 
     Times are written as ``yyyy-MM-dd HH:mm:ss`` text.  ``orderBy`` range-
-    partitions by call id, so file ``part-00000`` holds the lowest ids.
+    partitions by call id, so file ``part-00000`` holds the lowest ids.  Returns
+    whether a field holds a line break.
     """
     text = details.select(
         F.col("call_id").cast("string").alias("call_id"),
@@ -217,7 +218,7 @@ def write_call_details_csv(details: DataFrame, path: str) -> None:
         "call_type",
         F.col("call_id").alias("__order"),
     )
-    csv.write_csv(text.orderBy("__order").drop("__order"), path)
+    return csv.write_csv(text.orderBy("__order").drop("__order"), path)
 
 
 EXPORT_CALL_DETAILS_CSV_SQL = """
@@ -242,5 +243,5 @@ def export_call_details_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
     )
     path = f"{job_folder(spark, 'export_call_details_csv', data_dir)}/call_details_csv"
-    write_call_details_csv(details, path)
-    return csv.read_csv(spark, path, csv.text_schema(EXPORT_COLUMNS))
+    line_breaks = write_call_details_csv(details, path)
+    return csv.read_csv(spark, path, csv.text_schema(EXPORT_COLUMNS), line_breaks)

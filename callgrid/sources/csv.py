@@ -9,7 +9,10 @@ a fixed schema: no pass over the data to guess types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +28,16 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing earlier output; one file per task."""
+def write_csv(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as CSV files with a header, replacing earlier output; one file per task.
+
+    Returns whether a field holds a line break, which ``read_csv`` should be told.
+    """
+    broken = [F.coalesce(F.col(f.name).rlike("[\\r\\n]"), F.lit(False)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    seen = Observation()
+    df = df.observe(seen, F.max(reduce(or_, broken, F.lit(False))).alias("line_breaks"))
     df.write.mode("overwrite").options(**_COMMON).csv(path)
+    return bool(seen.get["line_breaks"])
 
 
 # Spark's reader turns a quoted empty field into null when its empty and null
@@ -36,14 +46,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 _EMPTY_MARKER = "\u0000\u2400quoted-empty\u2400\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header under ``schema`` (quoted line breaks allowed).
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read CSV files with a header under ``schema``.
 
-    With quoted line breaks allowed, each file is read by one task rather than
-    split, so read parallelism comes from the number of files; the writer
-    produces one file per task.
+    Where a quoted field can hold a line break, only one task can read a file.
+    Files without ``line_breaks`` in fields are split, so a single large file is
+    read by many.
     """
-    options = dict(_COMMON, emptyValue=_EMPTY_MARKER, multiLine="true", mode="FAILFAST")
+    options = dict(_COMMON, emptyValue=_EMPTY_MARKER, multiLine=str(line_breaks).lower(), mode="FAILFAST")
     df = spark.read.schema(schema).options(**options).csv(path)
     restored = [
         F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
