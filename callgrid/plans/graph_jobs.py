@@ -1,4 +1,4 @@
-"""Call-graph communities: subscribers linked by calls in either direction."""
+"""Who belongs together: subscribers linked by calls, and accounts of one customer."""
 
 from __future__ import annotations
 
@@ -38,3 +38,37 @@ def caller_callee_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's community: the smallest user id linked to it by a chain of calls."""
     users = tables.users(spark, data_dir)
     return connected_components(users, call_graph_edges(tables.calls(spark, data_dir), users))
+
+
+RESOLVE_SUBSCRIBERS_SQL = """
+WITH RECURSIVE keys AS (
+  SELECT id, 'mail ' || lower(trim(user_email, ' ')) AS k FROM users WHERE trim(user_email, ' ') <> ''
+  UNION ALL SELECT id, 'phone ' || phone_number FROM users WHERE phone_number BETWEEN 1000000000 AND 9999999999),
+reach(id, root) AS (
+  SELECT id, id FROM users
+  UNION SELECT b.id, r.root FROM reach r JOIN keys a ON a.id = r.id JOIN keys b ON b.k = a.k),
+found AS (SELECT id, min(root) AS subscriber_id FROM reach GROUP BY id)
+SELECT id AS user_id, subscriber_id, count(*) OVER (PARTITION BY subscriber_id) AS accounts FROM found
+"""
+
+
+def shared_contact_edges(users: DataFrame) -> DataFrame:
+    """Link each account to the lowest account id with its email address, and with its phone number.
+
+    Email addresses are compared without case and outer spaces.  Blank ones and
+    phone numbers without ten digits link nobody.
+    """
+    email = F.lower(F.trim("user_email"))
+    phone = F.when(F.col("phone_number").between(1_000_000_000, 9_999_999_999), F.col("phone_number").cast("string"))
+    both = F.array(F.struct(F.lit("email").alias("kind"), F.when(email != "", email).alias("value")), F.struct(F.lit("phone").alias("kind"), phone.alias("value")))
+    keys = users.select("id", F.explode(both).alias("key")).select("id", "key.*").where("value is not null")
+    lowest = keys.groupBy("kind", "value").agg(F.min("id").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.join(lowest, ["kind", "value"]).select(F.col("id").alias("src"), "dst")
+
+
+def resolve_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer behind each account: accounts joined by a chain of shared emails or phone numbers."""
+    users = tables.users(spark, data_dir)
+    found = connected_components(users, shared_contact_edges(users)).withColumnRenamed("component", "subscriber_id").checkpoint()
+    sizes = found.groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return found.join(sizes, "subscriber_id").select("user_id", "subscriber_id", "accounts")
