@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callgrid.llm.text import PieceTable, byte_chunks, offsets_of, running_hash, slice_hashes, string_column, take_ragged
+from callgrid.llm.text import PieceTable, byte_chunks, offsets_of, piece_hashes, string_column, take_ragged
 
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
 NO_RANK = np.iinfo(np.int64).max
@@ -168,7 +168,7 @@ class BytePairCodec:
             lengths = ends[which] - begins[which]
             return self.merge(self.byte_ids[take_ragged(data, begins[which], lengths)], lengths)
 
-        rows = self.table.rows(slice_hashes(running_hash(data), begins, ends), new_words)
+        rows = self.table.rows(piece_hashes(data, begins, ends), new_words)
         counts = self.table.lengths[rows]
         if found:
             starts = np.array([s for s, _ in found])

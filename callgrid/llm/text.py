@@ -6,6 +6,7 @@ does not depend on how many rows an Arrow batch holds.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,6 +88,18 @@ def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+#: Longer stretches can be built so that their running hashes collide.
+LONGEST_HASHED = 256
+
+
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit fingerprints of pieces of text that stand for them in a table."""
+    found = slice_hashes(running_hash(data), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONGEST_HASHED):
+        found[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest())
+    return found
+
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)

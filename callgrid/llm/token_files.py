@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgrid.llm.storage import new_folder, stored
-from callgrid.llm.text import LOWER, PieceTable, byte_chunks, offsets_of, running_hash, slice_hashes, take_ragged, word_bounds
+from callgrid.llm.text import LOWER, PieceTable, byte_chunks, offsets_of, piece_hashes, take_ragged, word_bounds
 
 BLOCK = "part int, block int, start_in_part long, doc_ids array<long>, lengths array<int>, control binary, data binary"
 BLOCK_TYPES = pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()
@@ -69,7 +69,7 @@ class WordTokens:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
-        rows = self.table.rows(slice_hashes(running_hash(data), starts, ends), new_words)
+        rows = self.table.rows(piece_hashes(data, starts, ends), new_words)
         counts = self.table.lengths[rows]
         ids = take_ragged(self.table.ids, self.table.starts[rows], counts)
         bounds = offsets_of(counts)[first]

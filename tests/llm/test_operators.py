@@ -45,6 +45,18 @@ def test_token_files_give_back_every_document(odd_texts):
         start += len(ids)
 
 
+def test_long_words_that_differ_in_a_balanced_way_keep_their_own_tokens(spark):
+    first = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    texts = [first[:2048], first[2048:], first, first[::-1] + "a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    known = Tokenizer.from_str(model("byte_bpe_50k.json"))
+    assert {r.doc_id: r.ids for r in bpe.encode(df, model("byte_bpe_50k.json")).collect()} == {i: known.encode(t).ids for i, t in enumerate(texts)}
+    known = Tokenizer.from_str(model("word_bpe_49k.json"))
+    for row in token_files.token_file_digests(df, model("word_bpe_49k.json")).collect():
+        ids = [*known.encode(texts[row.doc_id], add_special_tokens=False).ids, 1]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_values_of_every_width_survive_packing():
     values = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1], np.uint32)
     for count in range(len(values) + 1):
