@@ -15,16 +15,16 @@ import numpy as np
 from callgrid.llm.text import offsets_of
 
 BLOCK = 16
-WIDTH, HEADS, HEAD, HIDDEN = 48, 2, 24, 80
+WIDTH, HEADS, HEAD, HIDDEN = 32, 1, 24, 48
 #: Blocks that are scored at once.
-SLICE = 1024
+SLICE = 512
 MASKED = -1e9
 #: Softmax terms stay finite in single precision without a search for their maximum.
 MOST = 60.0
 WEIGHTS = ("embed", "query", "key", "value", "near", "mix", "shift", "to_class", "to_id")
 
 
-def classes_of(counts: np.ndarray, classes: int = 64) -> np.ndarray:
+def classes_of(counts: np.ndarray, classes: int = 32) -> np.ndarray:
     """Class of each id; classes have like sums of the square roots of their counts.
 
     Ids without a count share the last class.
