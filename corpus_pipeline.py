@@ -39,7 +39,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    Texts that share an id stay or go together.  Null and empty texts are like nothing.
+    """
     classes = jaccard.similar_texts(docs, words=5, percent=80)
     dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
@@ -49,14 +52,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out documents so that the sources reach their shares of words.
 
     Documents are taken whole: a source ends within half a document of its budget.
+    Texts that share an id, null included, are taken equally often.
     """
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max(times).alias("_times")).where("_times > 0")
-    return docs.join(taken, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    taken = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times")).where("_times > 0")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, and whether they decode to its text; a null text has none and counts as empty."""
     model = vocabulary("byte_bpe_50k.json")
     coded = bpe.decode(bpe.encode(docs, model), model)
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
