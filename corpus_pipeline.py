@@ -8,7 +8,7 @@ more than its current tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrid.llm import bpe, exact_dedup, jaccard, language, mixing
@@ -19,6 +19,11 @@ from callgrid.llm.storage import stored
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _key() -> Column:
+    """A document's id to join by; a null id is the smallest."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that fit no language of the corpus."""
     found = language.identify(docs, language.fit(docs), names=("_language", "_certainty"))
@@ -31,10 +36,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows that repeat both id and text are one document.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))  # a null id is the smallest
-    kept = exact_dedup.exact_groups(docs).where("kept").groupBy(key.alias("_key")).agg(F.collect_set("text_sha256").alias("_texts"))
+    kept = exact_dedup.exact_groups(docs).where("kept").groupBy(_key().alias("_key")).agg(F.collect_set("text_sha256").alias("_texts"))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    found = docs.withColumn("_key", key).join(kept, "_key").where(F.array_contains("_texts", digest))
+    found = docs.withColumn("_key", _key()).join(kept, "_key").where(F.array_contains("_texts", digest))
     return found.dropDuplicates(["_key", "text"]).select(docs.columns)
 
 
@@ -55,8 +59,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts that share an id, null included, are taken equally often.
     """
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times")).where("_times > 0")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    taken = mixing.mix_sources(docs).groupBy(_key().alias("_key")).agg(F.max(times).alias("_times")).where("_times > 0")
+    return docs.withColumn("_key", _key()).join(taken, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
