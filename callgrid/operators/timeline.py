@@ -53,3 +53,19 @@ def add_running(
     else:
         total = F.greatest(_BEFORE, out)
     return joined.withColumn(out, total).select(*df.columns, out)
+
+
+def add_running_totals(df: DataFrame, keys: Sequence[str], place: str, slice_width: int, totals: dict[str, str]) -> DataFrame:
+    """Add the sums so far of several columns, for each of the ``keys``, along a whole-number time line.
+
+    ``totals`` maps each column to the name of its sum.  A sum covers all rows whose
+    ``place`` is no later than the row's own.  Rows are windowed by key and slice of
+    ``slice_width`` places.  ``df`` is read twice, as in :func:`add_running`.
+    """
+    placed = df.withColumn(_HOUR, F.floor(F.col(place) / slice_width))
+    slices = placed.groupBy(*keys, _HOUR).agg(*[F.sum(value).alias(_BEFORE + value) for value in totals])
+    earlier = Window.partitionBy(*keys).orderBy(_HOUR).rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select(*keys, _HOUR, *[F.coalesce(F.sum(_BEFORE + value).over(earlier), F.lit(0)).alias(_BEFORE + value) for value in totals])
+    within = Window.partitionBy(*keys, _HOUR).orderBy(place).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [(F.col(_BEFORE + value) + F.sum(value).over(within)).alias(out) for value, out in totals.items()]
+    return placed.join(before, [*keys, _HOUR]).select(*df.columns, *sums)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callgrid.operators import calling, movement, network
+from callgrid.operators import calling, clashes, movement, network
 from callgrid.plans.incremental import UPSERT_CALL_CORRECTIONS_SQL, pick_latest_versions
 from callgrid.session import work_root
 from callgrid.sources import tables
@@ -73,6 +73,15 @@ WITH {_SEEN}, places AS (SELECT user_id, seen_at, max(tower_id) AS tower_id FROM
 SELECT c.id AS call_id, c.callee_user_id, c.callee_tower_id, p.tower_id AS last_tower_id, p.seen_at AS last_seen
 FROM current_calls c ASOF LEFT JOIN places p ON c.callee_user_id = p.user_id AND c.call_start_date_time > p.seen_at
 """
+CLONED_SIM_ALERTS_SQL = f"""
+WITH {_CALLS}, lasting AS (SELECT *, call_start_date_time AS s, call_end_date_time AS e FROM current_calls WHERE call_end_date_time > call_start_date_time),
+placed AS (
+  SELECT id, caller_user_id AS user_id, caller_tower_id AS tower_id, s, e FROM lasting
+  UNION SELECT id, callee_user_id, callee_tower_id, s, e FROM lasting)
+SELECT a.user_id, count(DISTINCT a.id) AS clashing_calls, min(greatest(a.s, b.s)) AS first_clash
+FROM placed a JOIN placed b ON a.user_id = b.user_id AND a.id <> b.id AND a.tower_id <> b.tower_id AND a.s < b.e AND b.s < a.e
+GROUP BY a.user_id
+"""
 CONTACT_TRIANGLES_SQL = """
 WITH links AS (
   SELECT caller_user_id AS a, callee_user_id AS b FROM calls WHERE caller_user_id <> callee_user_id
@@ -127,6 +136,11 @@ def callee_last_tower(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.last_seen_before_call(calls, _sightings(calls))
 
 
+def cloned_sim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers on calls at two towers at one moment, whose SIM card may have been cloned."""
+    return clashes.tower_clashes(_current_calls(spark, data_dir))
+
+
 def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each subscriber's contacts know one another, which tells circles from hubs."""
     work_root(spark)

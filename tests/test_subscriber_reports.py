@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from callgrid import schemas
-from callgrid.operators import calling, movement, network
+from callgrid.operators import calling, clashes, movement, network
 from callgrid.operators.timeline import add_running
 
 DAY = datetime(2026, 2, 27, 21)
@@ -64,6 +64,33 @@ def test_peak_concurrency(some):
     assert {r[0]: (r[1], r[2]) for r in calling.peak_concurrency(calls).collect()} == expected
 
 
+def test_tower_clashes(some):
+    rows, calls = some
+    placed = defaultdict(set)
+    for call, caller, callee, caller_tower, callee_tower, start, end, _ in rows:
+        if end and end > start:
+            placed[caller].add((call, caller_tower, start, end))
+            if callee_tower is not None:
+                placed[callee].add((call, callee_tower, start, end))
+    expected = {}
+    for user, own in placed.items():
+        pairs = [(a[0], max(a[2], b[2])) for a in own for b in own if a[0] != b[0] and a[1] != b[1] and a[2] < b[3] and b[2] < a[3]]
+        if pairs:
+            expected[user] = len({call for call, _ in pairs}), min(at for _, at in pairs)
+    assert expected and {r[0]: (r[1], r[2]) for r in clashes.tower_clashes(calls).collect()} == expected
+
+
+def test_calls_that_only_touch_or_are_one_call_do_not_clash(some, spark):
+    def at(minute):
+        return DAY + timedelta(minutes=minute)
+
+    touching = [(1, 5, 6, 1, None, at(0), at(9), "x"), (2, 5, 6, 2, None, at(9), at(12), "x")]
+    to_oneself = [(3, 7, 7, 1, 2, at(0), at(9), "x")]
+    same_start = [(4, 8, 9, 1, 1, at(3), at(4), "x"), (5, 8, 9, 2, 1, at(3), at(5), "x")]
+    found = clashes.tower_clashes(frame(spark, touching + to_oneself + same_start)).collect()
+    assert [tuple(r) for r in found] == [(8, 2, at(3))]
+
+
 def test_movement_flows(some):
     rows, calls = some
     moves, users = Counter(), defaultdict(set)
