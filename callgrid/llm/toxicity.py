@@ -131,13 +131,15 @@ def without_copies(texts: list[str]) -> list[int]:
     return kept
 
 
-def learn(texts: list[str], toxic: list[int], least: int = 3) -> Lexicon:
+def learn(texts: list[str], toxic: list[int], least: int = 3, labelled: dict[int, int] | None = None) -> Lexicon:
     """A lexicon of the words and word beginnings that mark toxic texts.
 
     An entry must be in ``least`` toxic texts and more common there than chance
     explains.  Of a word and its beginnings the one with the most evidence is
     taken, so that unseen forms of a marked stem count too.
-    The score's shape is fitted by logistic regression on the same texts.
+    The score's shape is fitted by logistic regression on the same texts.  If they
+    are a sample, ``labelled`` gives the number of all texts with each label: each
+    text then counts for as many as it stands for, whatever the sample's own mix.
     """
     folded = [fold(t) for t in texts]
     marks = np.array(toxic, bool)
@@ -162,6 +164,10 @@ def learn(texts: list[str], toxic: list[int], least: int = 3) -> Lexicon:
     lexicon = Lexicon(chosen)
     automaton = lexicon.automaton()
     sums = [lexicon.weigh(automaton, t) for t in folded]
+    stands_for = np.ones(len(marks))
+    if labelled:
+        stands_for = np.where(marks, labelled[1] / marks.sum(), labelled[0] / (~marks).sum())
+        stands_for /= stands_for.mean()
     best = np.inf
     for power in (0.0, 0.25, 0.5, 1.0):
         lexicon.power = power
@@ -169,11 +175,11 @@ def learn(texts: list[str], toxic: list[int], least: int = 3) -> Lexicon:
         slope, bias = 1.0, -1.0
         for _ in range(50):
             chance = 1 / (1 + np.exp(-(slope * x + bias)))
-            weight = chance * (1 - chance) + 1e-6
-            step = np.linalg.solve([[(weight * x * x).sum() + 0.1, (weight * x).sum()], [(weight * x).sum(), weight.sum() + 0.1]], [((marks - chance) * x).sum() - 0.1 * slope, (marks - chance).sum() - 0.1 * bias])
+            weight, missed = stands_for * (chance * (1 - chance) + 1e-6), stands_for * (marks - chance)
+            step = np.linalg.solve([[(weight * x * x).sum() + 0.1, (weight * x).sum()], [(weight * x).sum(), weight.sum() + 0.1]], [(missed * x).sum() - 0.1 * slope, missed.sum() - 0.1 * bias])
             slope, bias = slope + np.clip(step[0], -2, 2), bias + np.clip(step[1], -2, 2)
         chance = np.clip(1 / (1 + np.exp(-(slope * x + bias))), 1e-9, 1 - 1e-9)
-        loss = -np.where(marks, np.log(chance), np.log(1 - chance)).mean()
+        loss = -(stands_for * np.where(marks, np.log(chance), np.log(1 - chance))).mean()
         if loss < best - 1e-4:
             best, fitted = loss, (power, float(slope), float(bias))
     lexicon.power, lexicon.slope, lexicon.bias = fitted
@@ -201,7 +207,7 @@ def fit(df: DataFrame, labels: DataFrame, per_class: int = 2000, key: str = "doc
     drawn = labelled.where(F.pmod(F.xxhash64("key"), every) == 0).limit(8 * per_class)
     texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     rows = sorted(texts.join(F.broadcast(drawn), "key").select("text", "toxic").collect())
-    return learn([r.text for r in rows], [r.toxic for r in rows])
+    return learn([r.text for r in rows], [r.toxic for r in rows], labelled=counts)
 
 
 def score_toxicity(df: DataFrame, lexicon: Lexicon, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 from callgrid.llm.storage import stored
 from callgrid.operators.graph import connected_components
 
+#: Vectors that the lists and codes are fitted on: at least ``SAMPLE``, and enough for each list.
+#: There are half as many lists as the square root of the rows, so a billion rows need 630,000.
 SAMPLE = 20_000
+SAMPLED_PER_LIST = 40
 BLOCK_ROWS = 4_096
 
 
 def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The ``count`` nearest centres of each point, nearest first."""
+    if len(points) > BLOCK_ROWS:
+        return np.concatenate([nearest(points[i : i + BLOCK_ROWS], centres, count) for i in range(0, len(points), BLOCK_ROWS)])
     distance = (centres**2).sum(axis=1) - 2 * points @ centres.T
     if count == 1:
         return distance.argmin(axis=1)[:, None]
@@ -114,7 +119,8 @@ def near_vectors(df: DataFrame, least: float = 0.93, probes: int = 16, key: str
     directly), ``component_id`` (the smallest key reachable by links) and
     ``kept`` (that is the row's own).  Vectors that are null, zero or hold null
     or non-finite components, or have no label, link with nothing.  Vectors of
-    different lengths are not compared.
+    different lengths are not compared.  Rows that repeat a key are vectors of
+    their own.
     """
     spark = df.sparkSession
     rows = valid_vectors(df, key, vector, label)
@@ -127,21 +133,21 @@ def near_vectors(df: DataFrame, least: float = 0.93, probes: int = 16, key: str
     components = connected_components(groups.select("id"), edges).withColumnRenamed("user_id", "id")
     linked = found.groupBy("id").agg(F.sum("copies").alias("linked"))
     summary = groups.join(linked, "id", "left").join(components, "id").select("label", "vector", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
-    members = rows.join(summary, ["label", "vector"]).select(F.col("id").alias("member"), "n_links", "component")
-    component = F.coalesce("component", F.col(key).cast("long"))
-    return (
-        df.select(key).join(members, F.col(key) == F.col("member"), "left")
-        .select(key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col(key), F.lit(True)).alias("kept"))
+    every = df.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
+    component = F.coalesce("component", F.col("id").cast("long"))
+    return every.join(summary, ["label", "vector"], "left").select(
+        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
     )
 
 
 def _links(groups: DataFrame, count: int, least: float, probes: int) -> DataFrame:
     """For each vector, linked copies found in each probed list, and a spanning set of links."""
-    every = max(1, count // SAMPLE)
-    sample = groups.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("vector").limit(2 * SAMPLE).toPandas()["vector"]
+    lists = int(np.sqrt(count) / 2)
+    wanted = max(SAMPLE, SAMPLED_PER_LIST * lists)
+    sample = groups.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // wanted))) == 0).select("vector").limit(2 * wanted).toPandas()["vector"]
     points = np.stack(sample) if len(sample) else np.ones((1, 1))
-    quantiser = train(_units(points), int(np.clip(np.sqrt(count) / 2, 1, len(points) // 40 + 1)))
-    shared = groups.sparkSession.sparkContext.broadcast(quantiser)  # bounded by the sample's size
+    quantiser = train(_units(points), int(np.clip(lists, 1, len(points) // 20 + 1)))
+    shared = groups.sparkSession.sparkContext.broadcast(quantiser)  # a vector for each list: 8 MB for a billion rows of 64 components
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

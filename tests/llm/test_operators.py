@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callgrid.llm import bpe, exact_dedup, jaccard, language, mixing, repeats, secrets, token_files, toxicity, vectors
@@ -185,6 +186,22 @@ def test_near_vectors_equal_brute_force(spark):
     assert got[124].component_id == 0 and all(got[i].n_links == 0 and got[i].kept for i in (120, 121, 122, 123))
 
 
+def test_near_vectors_are_found_when_most_lists_are_not_probed(spark):
+    random = np.random.default_rng(5)
+    points = np.repeat(random.normal(size=(1500, 32)), 4, axis=0) + random.normal(size=(6000, 32)) * 0.2
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = int((units @ units.T >= 0.93).sum()) - len(units)
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), probes=4)
+    assert 0.9 * links <= sum(r.n_links for r in found.collect()) <= links
+
+
+def test_rows_that_repeat_a_vector_id_give_one_row_each(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, None, 1), (2, [1.0, 0.0], None)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(r.vec_id for r in found) == [1, 1, 1, 2, 2]
+
+
 def test_language_is_right_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.identify(docs.where("doc_id % 4 = 0"), language.fit(docs.where("doc_id % 4 > 0")))
@@ -202,6 +219,14 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark):
     assert [r.predicted for r in toxicity.score_toxicity(df, lexicon).orderBy("doc_id").collect()] == [1, 1, 0, 0, 0]
 
 
+def test_toxicity_scores_keep_to_the_true_share_at_any_sample_size(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    share = labels.agg(F.avg("toxic")).first()[0]
+    for per_class in (60, 2000):
+        scores = toxicity.score_toxicity(docs.join(labels.select("doc_id"), "doc_id"), toxicity.fit(docs, labels, per_class))
+        assert abs(scores.agg(F.avg("score")).first()[0] - share) < 0.06
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert bpe.token_digests(docs, model("byte_bpe_50k.json")).count() == 0
