@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgrid.llm.shingles import shingle_sets
@@ -30,6 +30,8 @@ COMMON_SHINGLES = 1 << 17
 COUNTED_AT_ONCE = 1 << 22
 LARGEST_SMALL_SET = 64
 BLOCK_ROWS = 1_024
+#: From this level on, that is from about a thousand uses, a shingle's list is summed up before it moves.
+COMMON_LEVEL = 8
 #: Bytes of a shingle's fingerprint that tell it from those of another set.
 VALUE_BYTES = 5
 
@@ -127,11 +129,14 @@ def postings(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     """The keys under which sets meet: subsets of two among small sets, single shingles otherwise.
 
     ``reach`` is the most shingles that a set can share with another if the key
-    holds the first ones that they share.
+    holds the first ones that they share.  ``common`` says that the key may hold
+    very many sets, since all of its shingles are common.
     """
-    subsets = """flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
-        (b, j) -> struct(xxhash64(least(a, b), greatest(a, b)) as shared, int(size - i - j) as reach))))"""
-    singles = "transform(slice(rarest, 1, greatest(size(rarest) - 1, 1)), (a, i) -> struct(a as shared, int(size - i) as reach))"
+    # The first shingle of a subset is the less common one.
+    common = f"(shiftright(a, 50) & 15) >= {COMMON_LEVEL} as common"
+    subsets = f"""flatten(transform(rarest, (a, i) -> transform(slice(rarest, i + 2, size(rarest)),
+        (b, j) -> struct(xxhash64(least(a, b), greatest(a, b)) as shared, int(size - i - j) as reach, {common}))))"""
+    singles = f"transform(slice(rarest, 1, greatest(size(rarest) - 1, 1)), (a, i) -> struct(a as shared, int(size - i) as reach, {common}))"
     # A small set can be similar to a large one only if it is nearly as large as the boundary.
     keys = F.expr(f"""case when size > {boundary} then {singles}
         when size * 100 >= {boundary * percent} then concat({singles}, {subsets}) else {subsets} end""")
@@ -139,24 +144,28 @@ def postings(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def meetings(met: DataFrame, percent: int) -> DataFrame:
-    """The sets of each list that may be similar to another of its sets, with the list's smallest member."""
+    """The sets of each list that may be similar to another of its sets, with the list's smallest member.
+
+    Most lists hold one set.  Entries therefore move once, to their list, and only
+    those that meet another go on.  Lists of common shingles can hold any share of
+    all sets: they are summed up first, and then each entry looks up its list.
+    """
     # Two sets are similar only if the reach of both, times 1 + threshold, covers the
     # threshold's part of their sizes.  So their margins add up to no less than 0.
     margin = F.col("reach") * (100 + percent) - F.col("size") * (2 * percent)
-    lists = met.groupBy("shared").agg(
-        F.count(F.lit(1)).alias("sets"),
-        F.min("id").alias("pivot"),
-        F.max("id").alias("other"),
-        F.sum("size").alias("sizes"),
-        F.min("reach").alias("least_reach"),
-        F.max(margin).alias("best"),
-    )
-    useful = f"sets > 2 or sets = 2 and least_reach * {100 + percent} >= sizes * {percent}"
-    lists = stored(lists.where(useful).select("shared", "sets", "pivot", "other", "best"), "shared-lists")
-    # A list of two is complete as it is; only the few longer ones look up their members.
-    pairs = lists.where("sets = 2").select("pivot", F.explode(F.array("pivot", "other")).alias("id"))
-    longer = stored(lists.where("sets > 2").select("shared", "pivot", "best"), "longer-lists")
-    return pairs.unionByName(met.join(longer, "shared").where(margin + F.col("best") >= 0).select("pivot", "id")).distinct()
+    summary = {
+        "sets": F.count(F.lit(1)),
+        "pivot": F.min("id"),
+        "sizes": F.sum("size"),
+        "least_reach": F.min("reach"),
+        "best": F.max(margin),
+    }
+    useful = F.expr(f"sets > 2 or sets = 2 and least_reach * {100 + percent} >= sizes * {percent}")
+    together = Window.partitionBy("shared")
+    rare = met.where("not common").select("id", "size", "shared", "reach").withColumns({name: total.over(together) for name, total in summary.items()})
+    often = met.where("common").select("id", "size", "shared", "reach")
+    lists = stored(often.groupBy("shared").agg(*(total.alias(name) for name, total in summary.items())).where(useful), "common-lists")
+    return rare.where(useful).unionByName(often.join(lists, "shared")).where(margin + F.col("best") >= 0).select("pivot", "id").distinct()
 
 
 def similar_sizes(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -305,6 +314,7 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80, key: str = "
     # Different sets this small cannot reach the threshold.
     smallest = next(n for n in range(1, 102) if 100 * n >= percent * (n + 1)) if percent < 100 else 1 << 62
     distinct = some.where(F.col("size") >= smallest).join(stored(copies, "equal-sets"), ["id", "size", "digest"], "left_anti")
+    distinct = stored(distinct.select("id", "size", "parities", "rarest"), "distinct-sets")  # read three times
     links = stored(find_links(rows, distinct, cheapest_boundary(some), words, percent), "set-links")
     components = connected_components(equal.select(F.col("same").alias("id")), links).select(F.col("user_id").alias("same"), "component")
     classes = equal.join(components, "same").select("size", "digest", "component")
