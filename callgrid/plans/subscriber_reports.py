@@ -155,4 +155,5 @@ def subscriber_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_tower_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of towers that several subscribers pass in one order within a day."""
-    return movement.frequent_paths(_sightings(_current_calls(spark, data_dir)))
+    work_root(spark)
+    return movement.frequent_paths(movement.sightings(pick_latest_versions(tables.calls(spark, data_dir))))

@@ -153,6 +153,27 @@ def test_frequent_paths(some):
     assert {p: n for p, n in found.items() if len(p) <= 4} == expected
 
 
+@pytest.mark.parametrize("switchboards", [1, 2])
+def test_paths_of_a_switchboard_are_not_all_formed(some, spark, monkeypatch, switchboards):
+    towers, busy = range(1, 61), range(switchboards)
+    rows = [(u, t, DAY + timedelta(days=u, minutes=t)) for u in busy for t in towers]
+    rows += [(u, t, DAY + timedelta(days=10 * t)) for u in range(10, 14) for t in towers]  # one tower a day
+    rows += [(u, t, DAY + timedelta(minutes=t)) for u in range(20, 23 - switchboards) for t in (5, 7, 9)]
+    rows += [(30, t, DAY + timedelta(minutes=-t)) for t in (5, 7)]  # in an order of its own
+    sizes, keep = [], type(spark.range(1)).checkpoint
+
+    def counted(df, *args):
+        kept = keep(df, *args)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", counted)
+    seen = spark.createDataFrame(rows, "user_id bigint, tower_id bigint, seen_at timestamp_ntz")
+    found = {tuple(r.path): r.users for r in movement.frequent_paths(seen).collect()}
+    assert found == {p: 3 for p in [(5, 7), (5, 9), (7, 9), (5, 7, 9)]}
+    assert max(sizes) < 60 * 59 / 2
+
+
 def test_triangles_and_influence(some):
     rows, calls = some
     links = {(r[1], r[2]) for r in rows if r[1] != r[2]}
