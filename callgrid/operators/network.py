@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ def influence(calls: DataFrame, precision: float = 1e-9, most_rounds: int = 250)
     share = links.groupBy("caller_user_id").agg((PASSED_ON / F.count(F.lit(1))).alias("share"))
     members = used.select(F.explode(F.array("caller_user_id", "callee_user_id")).alias("user_id")).distinct()
     members = members.join(share.withColumnRenamed("caller_user_id", "user_id"), "user_id", "left").checkpoint()
-    links = links.select(F.col("caller_user_id").alias("user_id"), "callee_user_id").checkpoint()
+    # Kept where their caller's influence is joined to them, so that no round moves them.
+    parts = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = links.select(F.col("caller_user_id").alias("user_id"), "callee_user_id").repartition(parts, "user_id").persist(StorageLevel.DISK_ONLY)
     count, unlinked = members.agg(F.count(F.lit(1)), F.count_if(F.col("share").isNull())).first()
     if not count:
         return members.select("user_id", F.lit(0.0).alias("influence"))
@@ -60,5 +63,6 @@ def influence(calls: DataFrame, precision: float = 1e-9, most_rounds: int = 250)
         state = state.join(passed, "user_id", "left").select("user_id", "share", new.alias("influence"), change).checkpoint()
         most, to_everyone = state.agg(F.max("change"), F.coalesce(F.sum(F.when(F.col("share").isNull(), F.col("influence"))), F.lit(0.0))).first()
         if most <= precision:
+            links.unpersist()
             return state.select("user_id", "influence")
     raise RuntimeError(f"influence did not settle in {most_rounds} rounds")

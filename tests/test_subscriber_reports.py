@@ -205,6 +205,31 @@ def test_influence_with_members_that_call_nobody(spark):
     assert network.influence(only_self).collect() == [(7, 1.0)]
 
 
+def plan_of(df) -> list[str]:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue().splitlines()
+
+
+def test_influence_moves_no_links_between_rounds(some, spark, monkeypatch):
+    plans, keep = [], type(spark.range(1)).checkpoint
+
+    def noted(df, *args):
+        plans.append(plan_of(df))
+        return keep(df, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        network.influence(some[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rounds = [(above, line) for plan in plans for above, line in zip(plan, plan[1:]) if "InMemoryTableScan" in line]
+    assert rounds and not any("Exchange" in above for above, _ in rounds)
+
+
 def test_retention_over_a_turn_of_the_year(spark):
     months = {1: ["2025-11", "2025-12", "2026-01"], 2: ["2025-11", "2026-01"], 3: ["2026-01"], 4: ["2025-12"], 5: ["2026-05"]}
     rows = [(i, u, 9, 1, 1, datetime.fromisoformat(f"{m}-28T23:59:59"), None, None) for u, ms in months.items() for i, m in enumerate(ms * 2)]
