@@ -78,7 +78,10 @@ def subscriber_profiles(users: DataFrame, calls: DataFrame) -> DataFrame:
 
     Calls are summed for each pair of users and each pair of user and tower first, so
     the last step sees a user's contacts and towers and never all of their calls.
+    These pairs are nearly as many as the calls and are dealt over all shuffle
+    partitions, which keeps the memory of a task small.
     """
+    parts = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def role(own: str, other: str) -> Column:
         placed = own == "caller"
@@ -86,7 +89,7 @@ def subscriber_profiles(users: DataFrame, calls: DataFrame) -> DataFrame:
 
     sides = calls.select(F.explode(F.array(role("caller", "callee"), role("callee", "caller"))).alias("side"), F.col(START).alias("at"), _talk_seconds().alias("seconds"))
     sides = sides.select("side.*", "at", "seconds")
-    pairs = sides.groupBy("user_id", "other").agg(
+    pairs = sides.drop("tower_id").repartition(parts, "user_id", "other").groupBy("user_id", "other").agg(
         F.sum("placed").alias("calls_placed"),
         F.sum(1 - F.col("placed")).alias("calls_received"),
         F.sum(F.col("placed") * F.col("seconds")).alias("seconds_placed"),
@@ -94,7 +97,7 @@ def subscriber_profiles(users: DataFrame, calls: DataFrame) -> DataFrame:
         F.min("at").alias("first_call"),
         F.max("at").alias("last_call"),
     ).withColumn("contact", (F.col("other") != F.col("user_id")).cast("int")).drop("other")
-    towers = sides.where("tower_id is not null").groupBy("user_id", "tower_id").agg(F.count(F.lit(1)).alias("n"))
+    towers = sides.where("tower_id is not null").select("user_id", "tower_id").repartition(parts, "user_id", "tower_id").groupBy("user_id", "tower_id").agg(F.count(F.lit(1)).alias("n"))
     towers = towers.select("user_id", F.struct("n", (-F.col("tower_id")).alias("tower")).alias("home"))
     sums = ["calls_placed", "calls_received", "seconds_placed", "seconds_received"]
     profile = pairs.unionByName(towers, allowMissingColumns=True).groupBy("user_id").agg(

@@ -230,6 +230,12 @@ def test_influence_moves_no_links_between_rounds(some, spark, monkeypatch):
     assert rounds and not any("Exchange" in above for above, _ in rounds)
 
 
+def test_profiles_deal_pairs_over_all_partitions(some, spark):
+    users = spark.createDataFrame([(1, None, "a", None)], schemas.USERS)
+    dealt = [line for line in plan_of(calling.subscriber_profiles(users, some[1])) if "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2
+
+
 def test_retention_over_a_turn_of_the_year(spark):
     months = {1: ["2025-11", "2025-12", "2026-01"], 2: ["2025-11", "2026-01"], 3: ["2026-01"], 4: ["2025-12"], 5: ["2026-05"]}
     rows = [(i, u, 9, 1, 1, datetime.fromisoformat(f"{m}-28T23:59:59"), None, None) for u, ms in months.items() for i, m in enumerate(ms * 2)]
