@@ -169,6 +169,19 @@ def test_text_probabilities(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_attention_model_learns_from_every_training_text(spark):
+    subwords = perplexity.Subwords(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"), 49407)
+    texts = {"left": "red blue " * 3000, "right": "green white " * 3000, "long": "north south " * 90_000, "held": "cold warm " * 3000}
+    rows = [(kind, text, kind != "held") for kind, text in texts.items() for _ in range(1 if kind == "long" else 30)]
+    df = spark.createDataFrame(rows, "kind string, text string, training boolean").repartition(3, "kind")
+    counts = perplexity.count_words(df, "training")
+    begun = perplexity.start(df, "training", counts, subwords, start_ids=0)  # no text is drawn
+    fitted = perplexity.fit(df, "training", begun, subwords)
+    each = df.dropDuplicates(["kind"])
+    before, after = ({r.kind: r.score for r in perplexity.score(each, model, subwords).collect()} for model in (begun, fitted))
+    assert all(0.95 * before[kind] < after[kind] for kind in ("left", "right", "long")), (before, after)
+
+
 def test_text_probabilities_without_texts_to_learn_from(spark):
     subwords = perplexity.Subwords(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"), 49407)
     for rows in ([], [(1, "a b"), (2, None)]):
