@@ -9,11 +9,17 @@ joined, with adaptive skew handling splitting the partitions of heavy callers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callgrid.functions import time as T
 from callgrid.operators.cleaning import drop_null_rows
+from callgrid.session import work_root
+
+#: Up to this many repeated call ids are sent to every executor; more are joined by a shuffle.
+MOST_SENT_IDS = 1_000_000
 
 # Call-details view columns, in order.
 DETAIL_COLUMNS = [
@@ -149,12 +155,31 @@ def clean_call_details(calls: DataFrame, users: DataFrame, towers: DataFrame) ->
     end in the same row, so a row is null-free and distinct over all view
     columns exactly when it is so over the eight joined base columns.  Nulls
     are dropped and repeats removed on those, and the derived columns are
-    added afterwards: the de-duplication shuffles fewer bytes and no text is
-    formatted for rows that are then discarded.
+    added afterwards, so no text is formatted for rows that are then discarded.
+    """
+    return with_duration(view_columns(clean_joined(joined_calls, calls, users, towers)))
+
+
+def clean_joined(
+    join: Callable[[DataFrame, DataFrame, DataFrame], DataFrame], calls: DataFrame, users: DataFrame, towers: DataFrame
+) -> DataFrame:
+    """What ``join`` gives for the calls, with rows holding a null dropped and exact repeats kept once.
+
+    Repeats share a call id.  Joined to distinct names, a call whose id occurs
+    once gives no repeats, so only the other calls are shuffled to find them.
     """
-    base = joined_calls(calls, users, towers)
-    kept = drop_null_rows(base).dropDuplicates()
-    return with_duration(view_columns(kept))
+    names = users.select("id", "user_name").distinct(), towers.select("id", "tower_name").distinct()
+    once, several = _by_repeated_id(calls)
+    return drop_null_rows(join(once, *names)).unionByName(drop_null_rows(join(several, *names)).dropDuplicates())
+
+
+def _by_repeated_id(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Calls whose id occurs once, and those whose id occurs several times; null ids drop out."""
+    work_root(calls.sparkSession)
+    repeated = calls.where("id is not null").groupBy("id").count().where("count > 1").select("id").checkpoint()
+    if repeated.count() <= MOST_SENT_IDS:
+        repeated = F.broadcast(repeated)
+    return calls.where("id is not null").join(repeated, "id", "left_anti"), calls.join(repeated, "id", "left_semi")
 
 
 def details_with_caller_id(calls: DataFrame, users: DataFrame, towers: DataFrame) -> DataFrame:

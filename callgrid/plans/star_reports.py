@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrid.functions import time as T
-from callgrid.operators import cleaning, enrich, integrity, towers, traffic
+from callgrid.operators import enrich, integrity, towers, traffic
 from callgrid.operators.ordering import top_n
 from callgrid.session import job_folder
 from callgrid.sources import files, tables
@@ -346,11 +346,9 @@ def tower_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tower_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct callers (by user id) per caller tower name over clean star details."""
-    with_ids = enrich.details_with_caller_id(
-        _calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
-    )
+    stars = _calls(spark, data_dir), tables.users(spark, data_dir), tables.cell_towers(spark, data_dir)
     # Duration derives from start and end, so it is added after the de-duplication.
-    kept = enrich.with_duration(cleaning.drop_null_rows(with_ids).dropDuplicates())
+    kept = enrich.with_duration(enrich.clean_joined(enrich.details_with_caller_id, *stars))
     usable = kept.where(F.col("call_duration") >= 0)
     return towers.tower_distinct_users(usable)
 

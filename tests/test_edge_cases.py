@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from callgrid.operators import cleaning, enrich, integrity, towers, traffic, users
 from callgrid.operators.ordering import rank_descending, row_positions
+from pyspark.sql import functions as F
 
 
 def ts(text):
@@ -46,6 +47,24 @@ def test_clean_view_equals_cleaning_every_view_column(star):
     assert sorted(map(tuple, enrich.clean_call_details(c, u, t).collect())) == sorted(map(tuple, slow.collect()))
 
 
+@pytest.mark.parametrize("most_sent", [1_000_000, 0])
+def test_only_calls_with_repeated_ids_are_searched_for_repeats(star, monkeypatch, most_sent):
+    monkeypatch.setattr(enrich, "MOST_SENT_IDS", most_sent)
+    u, t, c = star
+    namesake = c.where("id = 1").withColumn("caller_user_id", F.lit(77).cast("bigint"))
+    corrected = c.where("id = 3").withColumn("call_type", F.lit("missed"))
+    calls = c.union(c.where("id = 2")).union(namesake).union(corrected).union(c.where("id = 4").withColumn("id", F.lit(None).cast("bigint")))
+    people = u.union(u.where("id = 2")).union(u.where("id = 1").withColumn("id", F.lit(77).cast("bigint")))
+    places = t.union(t.where("id = 1"))
+    once, several = enrich._by_repeated_id(calls)
+    assert sorted(r.id for r in once.collect()) == [4, 5, 6]
+    assert sorted(r.id for r in several.collect()) == [1, 1, 2, 2, 3, 3]
+    slow = enrich.clean_details(enrich.call_details_with_duration(calls, people, places))
+    found = sorted(map(tuple, enrich.clean_call_details(calls, people, places).collect()))
+    assert found == sorted(map(tuple, slow.collect()))
+    assert [row[0] for row in found] == [1, 2, 3, 3, 4, 5]
+
+
 def test_view_drops_the_orphan(star):
     assert sorted(r["call_id"] for r in _details(star).collect()) == [1, 2, 3, 4, 5]
 
