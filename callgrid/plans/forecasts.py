@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +75,16 @@ def churn_probabilities(calls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"), F.dayofmonth(F.max(START)).alias("last_day")
     ).checkpoint()
     target = monthly.agg(F.max("month")).first()[0] or 0
-    features = VectorAssembler(inputCols=["recent", "usual", "regular", "months", "last_day"], outputCol="features")
+    inputs = ["recent", "usual", "regular", "months", "last_day"]
+    features = VectorAssembler(inputCols=inputs, outputCol="features")
     examples = features.transform(_activity(monthly, target - 2)).select("features", "lapsed").checkpoint()
     rows, share = examples.agg(F.count(F.lit(1)), F.avg("lapsed")).first()
     scored = _activity(monthly, target - 1)
     if rows == 0 or share in (0.0, 1.0):
         return scored.select("caller_user_id", "lapsed", F.lit(share if rows else 0.5).alias("lapse_probability"))
     model = LogisticRegression(labelCol="lapsed", regParam=1e-3).fit(examples)
-    found = model.transform(features.transform(scored))
-    return found.select("caller_user_id", "lapsed", vector_to_array("probability")[1].alias("lapse_probability"))
+    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+    return scored.select("caller_user_id", "lapsed", (1 / (1 + F.exp(-log_odds))).alias("lapse_probability"))
 
 
 def tower_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
