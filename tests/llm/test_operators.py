@@ -113,6 +113,19 @@ def test_similar_texts_equal_brute_force(spark):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label[r.doc_id])
 
 
+def test_only_sets_that_may_be_copies_are_looked_up(spark):
+    sets = spark.range(-1_000, 9_000).selectExpr("id", "id % 7 as size", "cast(string(id) as binary) as digest")
+    copies = sets.where("id % 20 = 0")
+    found = jaccard.possible_copies(sets, copies)
+    assert found.where("id % 20 = 0 and not possible").count() == 0
+    assert found.where("possible").count() < 1_000
+    rest = jaccard.without_copies(sets, copies)
+    assert rest.count() == 9_500 and rest.where("id % 20 = 0").count() == 0
+    # An id can have several sets, of which only some are copies.
+    other = sets.withColumn("size", sets.size + 10)
+    assert jaccard.without_copies(other, copies).count() == 10_000
+
+
 def test_parity_bitmaps_never_rule_out_similar_sets():
     draw, sets = np.random.default_rng(3), []
     base = draw.integers(0, 1 << 63, 900).astype(np.uint64)
