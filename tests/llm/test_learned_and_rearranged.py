@@ -182,6 +182,17 @@ def test_attention_model_learns_from_every_training_text(spark):
     assert all(0.95 * before[kind] < after[kind] for kind in ("left", "right", "long")), (before, after)
 
 
+def test_word_scores_split_texts_once(spark, tmp_path):
+    rows = [(0, "Red red\x0bblue", True), (1, None, True), (2, "", False), (3, "\tBLUE é" + " w" * 70, False), (4, "x" * 70 + " red", None)]
+    spark.createDataFrame(rows, "row long, text string, training boolean").write.parquet(f"{tmp_path}/texts")
+    df = spark.read.parquet(f"{tmp_path}/texts")
+    counts = perplexity.count_words(df, "training")
+    assert (counts.texts, counts.tokens, counts.distinct, counts.total) == (2, 5, 3, 77)
+    found = perplexity.word_scores(df, counts, "row")
+    assert not set(df.inputFiles()) & set(found.inputFiles())
+    assert sorted((r.row, r.n_tokens, r.n_known) for r in found.collect()) == [(0, 4, 4), (1, 1, 1), (2, 1, 1), (3, 73, 2), (4, 3, 2)]
+
+
 def test_text_probabilities_without_texts_to_learn_from(spark):
     subwords = perplexity.Subwords(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"), 49407)
     for rows in ([], [(1, "a b"), (2, None)]):
